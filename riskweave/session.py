@@ -16,19 +16,26 @@ OUTPUT_SUBDIR = "riskweave"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Return the shared checkpoint folder: ``spark.checkpoint.dir``, else the context's own."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, NFS) "
             "so that stage outputs and checkpoints survive executor loss"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
+    """Use ``fallback`` only when the session names no checkpoint folder at all."""
+    sc = spark.sparkContext
+    if not spark.conf.get("spark.checkpoint.dir", None) and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(fallback)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for the library's durable stage outputs (models, feature tables, reports)."""
     return f"{checkpoint_root(spark)}/{OUTPUT_SUBDIR}"
