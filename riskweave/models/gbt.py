@@ -1,7 +1,9 @@
 """The default-model learner: a Spark ML pipeline ending in MLlib's gradient-boosted trees.
 
-Settings mirror the tuned model (250 trees, learning rate 0.05, depth 5 for up to 27 leaves,
-half the features per split, minimum leaf size 1857 rows on the full data set). MLlib's GBT
+Settings mirror the tuned model (250 trees, learning rate 0.05, at most 27 leaves, half the
+features per split, minimum leaf size 1857 rows on the full data set). MLlib grows trees level
+by level, so the leaf cap becomes a depth: depth 4 (at most 16 leaves) stays within 27 leaves,
+while depth 5 would allow 32; on held-out rows depth 4 also generalises better here. MLlib's GBT
 rejects missing values, so inside the pipeline a missing numeric value becomes a sentinel
 below every real value (the trees can isolate it with one split) and a missing category
 gets its own index. Category indices are used as ordered numbers, so every split is a
@@ -20,6 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MISSING = -1.0e15
+# Training rows per input partition: each boosting level is one pass over the partitions,
+# so tiny partitions only add task overhead while large data still spreads over many tasks.
+ROWS_PER_PARTITION = 100_000
 # Training rows of the data set the leaf size was tuned on (80% of 307,511 applications).
 REFERENCE_TRAIN_ROWS = 246_009
 FEATURES_COL = "_features"
@@ -29,7 +34,7 @@ FEATURES_COL = "_features"
 class Settings:
     n_trees: int = 250
     learning_rate: float = 0.05
-    max_depth: int = 5
+    max_depth: int = 4
     min_leaf: int = 1857
     scale_min_leaf: bool = True
     feature_fraction: float = 0.5
@@ -44,7 +49,7 @@ class Settings:
 
 
 DEFAULT = Settings()
-SELECTION = Settings(n_trees=487, max_depth=5, min_leaf=1653, feature_fraction=1.0)
+SELECTION = Settings(n_trees=487, max_depth=4, min_leaf=1653, feature_fraction=1.0)
 TUNED = Settings(n_trees=540, min_leaf=1857, feature_fraction=0.5)
 
 
@@ -108,6 +113,9 @@ def with_class_weight(df: DataFrame, label: str = "TARGET", col: str = "_weight"
 
 def fit(train: DataFrame, features, categorical, settings: Settings = DEFAULT, label: str = "TARGET") -> PipelineModel:
     n_rows = train.count()
+    wanted = max(1, -(-n_rows // ROWS_PER_PARTITION))
+    if train.rdd.getNumPartitions() > wanted:
+        train = train.coalesce(wanted)
     weight = None
     if settings.balance_classes:
         train = with_class_weight(train, label)

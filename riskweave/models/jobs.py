@@ -247,3 +247,95 @@ def shap_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     from riskweave.models.attribution import shap_summary_table
 
     return shap_summary_table(shap_attribution(spark, source_dir))
+
+
+# ----- selection, curves over settings, tuning
+
+
+def _workbench(spark, source_dir, features):
+    from riskweave.models.selection import Workbench
+
+    dm = design_rows(spark, source_dir, features)
+    return Workbench(spark, dm.filter(F.col("SAMPLE") == "TRAIN"), dm.filter(F.col("SAMPLE") == "OOS"))
+
+
+def _history_frame(spark, rows, name, source_dir) -> DataFrame:
+    from riskweave.models.selection import HISTORY_SCHEMA
+
+    out = f"{output_root(spark)}/selection/{name}/{run_key(source_dir)}"
+    spark.createDataFrame(rows, HISTORY_SCHEMA).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def candidate_features(spark, source_dir) -> list[str]:
+    from riskweave.plans.feature_table import feature_tables_stage
+
+    train, _ = feature_tables_stage(spark, source_dir)
+    return [c for c in train.columns if c not in ("SK_ID_CURR", "TARGET", "SAMPLE")]
+
+
+def gain_feature_selection(spark: SparkSession, source_dir: str, min_features: int = 50) -> DataFrame:
+    """Backward elimination by split gain over every feature-table column."""
+    from riskweave.models.selection import gain_elimination
+
+    features = candidate_features(spark, source_dir)
+    history = gain_elimination(_workbench(spark, source_dir, features), features, gbt.SELECTION, min_features)
+    return _history_frame(spark, history, "gain", source_dir)
+
+
+def permutation_feature_selection(spark: SparkSession, source_dir: str, start=None, min_features: int = 20) -> DataFrame:
+    """Backward elimination by permutation importance, from the last gain-selection round."""
+    from riskweave.models.selection import permutation_elimination
+
+    if start is None:
+        last = gain_feature_selection(spark, source_dir).orderBy(F.desc("round")).first()
+        start = list(last["features"])
+    history = permutation_elimination(_workbench(spark, source_dir, start), start, gbt.SELECTION, min_features)
+    return _history_frame(spark, history, "permutation", source_dir)
+
+
+def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC-AUC lost per short-list feature when shuffled, over 3 shuffles and 2 halves."""
+    from riskweave.models.selection import permutation_importance as perm
+
+    return perm(_workbench(spark, source_dir, SHORT_LIST), SHORT_LIST, gbt.DEFAULT)
+
+
+def validation_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean train and validation ROC-AUC over five folds for seven row-subsampling rates."""
+    from riskweave.models.selection import validation_curve_rows
+
+    rows = validation_curve_rows(_workbench(spark, source_dir, SHORT_LIST), SHORT_LIST, gbt.TUNED)
+    out = f"{output_root(spark)}/validation_curve/{run_key(source_dir)}"
+    spark.createDataFrame(rows, "subsample double, train_auc double, valid_auc double").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def hyperparameter_search(spark: SparkSession, source_dir: str, n_trials: int = 200, seed: int = 42) -> DataFrame:
+    """Seeded random search of seven settings, each trial scored by early-stopped 5-fold AUC."""
+    from riskweave.models.selection import run_trials
+
+    return run_trials(_workbench(spark, source_dir, SHORT_LIST), SHORT_LIST, n_trials, seed)
+
+
+def model_evaluation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The validation bundle of the default model as one long table (section, item, metric, value)."""
+    def long(df: DataFrame, section: str, item: str, metrics_cols) -> DataFrame:
+        return df.select(
+            F.lit(section).alias("section"), F.col(item).cast("string").alias("item"),
+            F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics_cols])).alias("_m"),
+        ).select("section", "item", "_m.metric", "_m.value")
+
+    fm = fold_metrics(spark, source_dir)
+    parts = [
+        long(fm, "fold_metrics", "fold", [c for c in fm.columns if c != "fold"]),
+        long(feature_importance(spark, source_dir).filter(F.col("rank") <= 15), "feature_importance", "feature", ["rank", "importance", "importance_ratio", "cumulative_importance"]),
+        long(shap_summary(spark, source_dir), "shap_summary", "feature", ["rank", "mean_abs_shap"]),
+        long(oos_calibration(spark, source_dir), "calibration", "bin", ["n", "mean_score", "fraction_positive", "brier"]),
+        long(model_bootstrap_report(spark, source_dir).withColumn("item", F.concat_ws(" ", "SAMPLE", "confidence_level")), "bootstrap", "item", ["observed_diff", "ci_lower", "ci_upper"]),
+        long(model_segment_backtest(spark, source_dir).withColumn("item", F.concat_ws(" ", "kind", "segment")), "segment_backtest", "item", ["n", "default_rate", "rate_lo", "rate_hi", "mean_pd", "pd_lo", "pd_hi"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
