@@ -21,6 +21,7 @@ from riskweave.plans.feature_table import (
     ID_COLUMNS,
     attach_sample as attach_sample_rows,
     feature_names,
+    read_feature_tables,
     write_feature_tables,
 )
 from riskweave.session import output_root, run_key
@@ -162,8 +163,8 @@ def feature_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     out = write_feature_tables(spark, source_dir)
     src = load_sources(spark, source_dir)
     names = feature_names(src)
-    train = spark.read.parquet(f"{out}/train")
-    test = spark.read.parquet(f"{out}/test").select(
+    train, test = read_feature_tables(spark, out)
+    test = test.select(
         "SK_ID_CURR", F.lit(None).cast("bigint").alias("TARGET"), F.lit(None).cast("string").alias("SAMPLE"),
         *[col(c) for c in names],
     )

@@ -3,13 +3,14 @@
 One lazy plan: the applications are shuffled once on SK_ID_CURR, and each history block
 arrives already hash-partitioned on SK_ID_CURR by its own grouping, so the chain of left
 joins adds no further exchange of the blocks. The bureau is scanned once for both its own
-block and the debt-to-income feature. The joined result is persisted once and written twice
-(train with TARGET and SAMPLE, test without), as Parquet and as headed CSV.
+block and the debt-to-income feature. The joined result is written once, split by a
+``part`` partition column into train and test, so the wide plan runs a single time without
+caching the wide table; each part is then also written as headed CSV (test without TARGET
+and SAMPLE).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,27 +108,30 @@ def write_feature_tables(spark: SparkSession, source_dir: str) -> str:
     """Build and (over)write the train and test feature tables; returns their folder."""
     src = load_sources(spark, source_dir)
     out = feature_table_dir(spark, source_dir)
-    wide = feature_frame(src).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        names = feature_names(src)
-        train = wide.filter(~F.col("_IS_TEST")).select(*ID_COLUMNS, *[col(c) for c in names])
-        test = wide.filter(F.col("_IS_TEST")).select("SK_ID_CURR", *[col(c) for c in names])
-        train.write.mode("overwrite").parquet(f"{out}/train")
-        test.write.mode("overwrite").parquet(f"{out}/test")
-    finally:
-        wide.unpersist()
-    for part in ("train", "test"):
-        written = spark.read.parquet(f"{out}/{part}")
-        written.write.mode("overwrite").option("header", True).csv(f"{out}/{part}_csv")
+    names = feature_names(src)
+    part = F.when(F.col("_IS_TEST"), F.lit("test")).otherwise(F.lit("train")).alias("part")
+    wide = feature_frame(src).select(*ID_COLUMNS, *[col(c) for c in names], part)
+    wide.write.mode("overwrite").partitionBy("part").parquet(f"{out}/tables")
+    train, test = read_feature_tables(spark, out)
+    train.write.mode("overwrite").option("header", True).csv(f"{out}/train_csv")
+    test.write.mode("overwrite").option("header", True).csv(f"{out}/test_csv")
     return out
 
 
+def read_feature_tables(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """The (train, test) tables of a written folder; the part filter prunes to one folder."""
+    tables = spark.read.parquet(f"{out}/tables")
+    train = tables.filter(F.col("part") == "train").drop("part")
+    test = tables.filter(F.col("part") == "test").drop("part", "TARGET", "SAMPLE")
+    return train, test
+
+
 def feature_tables_stage(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """The written (train, test) feature tables for ``source_dir``, built when absent."""
     out = feature_table_dir(spark, source_dir)
-    if not (path_exists(spark, f"{out}/train/_SUCCESS") and path_exists(spark, f"{out}/test/_SUCCESS")):
+    if not path_exists(spark, f"{out}/tables/_SUCCESS"):
         write_feature_tables(spark, source_dir)
-    return spark.read.parquet(f"{out}/train"), spark.read.parquet(f"{out}/test")
+    return read_feature_tables(spark, out)
 
 
 def read_feature_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
