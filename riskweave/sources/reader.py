@@ -7,8 +7,6 @@ so that every aggregate skips it as a missing value. Rows with a null key are se
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
@@ -69,18 +67,30 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.filter(~key_is_null(name))
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The seven credit sources of one data set, read lazily with declared schemas."""
+    """The seven credit sources of one data set, each read on first use with its declared schema.
+
+    A job that needs two of the tables reads, checks and plans only those two.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._spark, self._dir, self._read = spark, source_dir, {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise KeyError(name)
+        if name not in self._read:
+            self._read[name] = read_source(self._spark, self._dir, name)
+        return self._read[name]
 
-    application_train: DataFrame
-    application_test: DataFrame
-    train_markup: DataFrame
-    previous_application: DataFrame
-    bureau: DataFrame
-    bureau_balance: DataFrame
-    installments_payments: DataFrame
+    application_train = property(lambda self: self.table("application_train"))
+    application_test = property(lambda self: self.table("application_test"))
+    train_markup = property(lambda self: self.table("train_markup"))
+    previous_application = property(lambda self: self.table("previous_application"))
+    bureau = property(lambda self: self.table("bureau"))
+    bureau_balance = property(lambda self: self.table("bureau_balance"))
+    installments_payments = property(lambda self: self.table("installments_payments"))
 
 
 def load_sources(spark: SparkSession, source_dir: str) -> Sources:
-    return Sources(**{name: read_source(spark, source_dir, name) for name in SCHEMAS})
+    return Sources(spark, source_dir)
