@@ -161,7 +161,7 @@ def _text_classes(docs: DataFrame, signed: DataFrame, similarity: float) -> Data
     first = met.groupBy("band", "h").agg(F.min("t").alias("first"), F.max("t").alias("last")).filter("first < last")
     groups = connected_components(met.join(first, ["band", "h"]).select(F.col("t").alias("a"), F.col("first").alias("b")))
 
-    links = _links(docs.select(_text_hash().alias("t"), _text().cast("binary").alias("text")), texts, groups, similarity)
+    links = _links(docs.select("doc_id", _text_hash().alias("t"), _text().cast("binary").alias("text")), texts, groups, similarity)
     classes = connected_components(links.select(F.col("t").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy("t").agg(F.sum("texts").alias("texts"), F.sum("documents").alias("documents"))
     joined = texts.select("t", "copies", "first_id").join(counted, "t", "left").join(classes.withColumnRenamed("node", "t"), "t", "left")
@@ -201,12 +201,14 @@ def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall:
 
 def _links(docs: DataFrame, texts: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """Links and a spanning forest of the texts in ``groups``: ``t, root, texts, documents``."""
-    members = texts.join(groups.withColumnRenamed("node", "t"), "t").select("t", "component", "copies", "n")
+    members = texts.join(groups.withColumnRenamed("node", "t"), "t").select("t", "first_id", "component", "copies", "n")
     parts = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n") / BLOCK_NGRAMS)).cast("int").alias("parts")
     )
     members = members.join(parts, "component").withColumn("part", F.pmod(F.hash("t"), "parts"))
-    once = docs.join(members, "t").dropDuplicates(["t"])
+    # The first document stands for all with its text, so a group of copies is not gathered.
+    first = (F.col("d.t") == F.col("m.t")) & F.col("d.doc_id").eqNullSafe(F.col("m.first_id"))
+    once = docs.alias("d").join(members.alias("m"), first).select("d.text", "m.*").dropDuplicates(["t"])
 
     @F.pandas_udf("binary")
     def grams(texts: pd.Series) -> pd.Series:
