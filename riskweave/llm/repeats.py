@@ -104,7 +104,10 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     seeded = stored(keyed.select("doc_id", "t", _seed("text").alias("s")).select("doc_id", "t", "s.*"), "repeat-seeds")
 
     shared_anchors = _in_several_texts(seeded, "anchors")
-    around = keyed.select("t", "text").join(shared_anchors, "t").dropDuplicates(["t"])
+    # The first document stands for all with its text, so a group of copies is not gathered.
+    seeds = seeded.groupBy("t").agg(F.min("doc_id").alias("first_id")).join(shared_anchors, "t")
+    first = (F.col("d.t") == F.col("s.t")) & F.col("d.doc_id").eqNullSafe(F.col("s.first_id"))
+    around = keyed.alias("d").join(seeds.alias("s"), first).select("s.*", "d.text").dropDuplicates(["t"])
     windows = stored(around.select("t", "text", _extend("text", "shared_anchors").alias("windows")), "repeat-windows")
     matched = windows.select("t", "text").join(_in_several_texts(windows, "windows"), "t")
     changed = matched.select("t", _remove("text", "shared_windows").alias("c")).select("t", "c.*")
