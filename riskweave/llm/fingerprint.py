@@ -123,7 +123,7 @@ def with_next_text(docs: DataFrame, ranges: int) -> DataFrame:
     )
 
 
-def fingerprint_edits(docs: DataFrame, ranges: int = 128) -> DataFrame:
+def fingerprint_edits(docs: DataFrame, documents_per_range: int = 5_000) -> DataFrame:
     """Fingerprint every text, and the text with its second half replaced.
 
     The last ``floor(n_chars / 2)`` characters of a text give way to as many characters from
@@ -132,13 +132,14 @@ def fingerprint_edits(docs: DataFrame, ranges: int = 128) -> DataFrame:
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next`` for each row of
     ``docs``. A null text counts as empty; documents without an id come last; among equal ids
     the texts are in order. Columns other than ``doc_id`` and ``text`` are ignored. An empty
-    table gives an empty result.
+    table gives an empty result. About ``documents_per_range`` texts are ordered in one task.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n_chars = F.length("text")
     half = F.floor(n_chars / 2).cast("int")
     kept = F.substring(F.col("text"), F.lit(1), n_chars - half)
     edited = F.concat(kept, F.substring(F.col("next_text"), F.lit(1), half))
+    ranges = -(-texts.count() // documents_per_range)
     pairs = with_next_text(texts, ranges).select("place", "doc_id", n_chars.cast("long").alias("n_chars"), "text", edited.alias("edited"))
     versions = F.array(
         F.struct(F.lit(0).alias("version"), F.col("text")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text"))

@@ -23,8 +23,8 @@ def test_edits_match_plain_python(spark):
     texts = [None, "", "a", "ab", "één twee 𝒳𝒴", "one two three\nfour five", "x" * 5000, "\n\n", "one two three\nfour five"]
     rows = [(i * 7 % 50, t) for i, t in enumerate(texts)] + [(-(10**15), "far away"), (None, "no id"), (3, "same id"), (3, "same id too")]
     docs = spark.createDataFrame([(i, t, "s") for i, t in rows], SCHEMA)
-    for ranges in (1, 4, 64):
-        got = fingerprint_edits(docs, ranges).collect()
+    for per_range in (1, 4, 5000):
+        got = fingerprint_edits(docs, per_range).collect()
         assert sorted(((r.doc_id, r.n_chars, r.edited_sha256) for r in got), key=str) == sorted(edited_texts(rows), key=str)
         for r in got:
             assert 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1
