@@ -122,7 +122,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame([learned.mixture(t) if t is not None and learned.languages else (UNKNOWN, 0.0) for t in texts], columns=["lang", "score"])
 
     text = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))
-    return docs.withColumn("_predicted", predict(text)).select(
+    # Marked so that a later filter on the prediction doesn't predict a second time.
+    return docs.withColumn("_predicted", predict.asNondeterministic()(text)).select(
         *docs.columns, F.col("_predicted.lang").alias("lang_pred"), F.col("_predicted.score").alias("score")
     )
 
