@@ -68,11 +68,15 @@ def drift_auc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def adversarial_split(spark: SparkSession, source_dir: str, cutoff: float = 0.6) -> DataFrame:
-    """Tag each training application OOS when its out-of-fold P(test) reaches ``cutoff``."""
+    """Tag each training application OOS when its out-of-fold P(test) reaches ``cutoff``.
+
+    The markup table is written together with the drift ROC-AUC it rests on.
+    """
     oof = out_of_fold_origin(spark, source_dir).filter(F.col("origin") == 0)
     tagged = oof.select(
         "SK_ID_CURR", "p_test", F.when(F.col("p_test") >= cutoff, F.lit("OOS")).otherwise(F.lit("TRAIN")).alias("SAMPLE")
     )
     out = f"{output_root(spark)}/markup/{run_key(source_dir, cutoff, source_fingerprint(spark, source_dir))}"
-    tagged.select("SK_ID_CURR", "SAMPLE").write.mode("overwrite").parquet(out)
+    tagged.select("SK_ID_CURR", "SAMPLE").write.mode("overwrite").parquet(f"{out}/markup")
+    drift_auc(spark, source_dir).write.mode("overwrite").parquet(f"{out}/drift_auc")
     return tagged

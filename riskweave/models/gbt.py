@@ -3,7 +3,7 @@
 Settings mirror the tuned model (250 trees, learning rate 0.05, at most 27 leaves, half the
 features per split, minimum leaf size 1857 rows on the full data set). MLlib grows trees level
 by level, so the leaf cap becomes a depth: depth 4 (at most 16 leaves) stays within 27 leaves,
-while depth 5 would allow 32; on held-out rows depth 4 also generalises better here. MLlib's GBT
+while depth 5 would allow 32. MLlib's GBT
 rejects missing values, so inside the pipeline a missing numeric value becomes a sentinel
 below every real value (the trees can isolate it with one split) and a missing category
 gets its own index. Category indices are used as ordered numbers, so every split is a
@@ -22,9 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MISSING = -1.0e15
-# Training rows per input partition: each boosting level is one pass over the partitions,
-# so tiny partitions only add task overhead while large data still spreads over many tasks.
-ROWS_PER_PARTITION = 100_000
 # Training rows of the data set the leaf size was tuned on (80% of 307,511 applications).
 REFERENCE_TRAIN_ROWS = 246_009
 FEATURES_COL = "_features"
@@ -43,6 +40,8 @@ class Settings:
     balance_classes: bool = False
     min_info_gain: float = 0.0
     seed: int = 42
+    #: At most so many tasks per boosting level; None keeps the partitions of the training table.
+    partitions: int | None = None
 
     def with_(self, **kw) -> "Settings":
         return replace(self, **kw)
@@ -56,7 +55,8 @@ TUNED = Settings(n_trees=540, min_leaf=1857, feature_fraction=0.5)
 def leaf_size(settings: Settings, n_rows: int) -> int:
     if not settings.scale_min_leaf:
         return settings.min_leaf
-    return max(1, round(settings.min_leaf * n_rows / REFERENCE_TRAIN_ROWS))
+    scaled = round(settings.min_leaf * n_rows / REFERENCE_TRAIN_ROWS)
+    return max(1, min(settings.min_leaf, scaled))
 
 
 def _q(name: str) -> str:
@@ -113,9 +113,8 @@ def with_class_weight(df: DataFrame, label: str = "TARGET", col: str = "_weight"
 
 def fit(train: DataFrame, features, categorical, settings: Settings = DEFAULT, label: str = "TARGET") -> PipelineModel:
     n_rows = train.count()
-    wanted = max(1, -(-n_rows // ROWS_PER_PARTITION))
-    if train.rdd.getNumPartitions() > wanted:
-        train = train.coalesce(wanted)
+    if settings.partitions:
+        train = train.coalesce(settings.partitions)
     weight = None
     if settings.balance_classes:
         train = with_class_weight(train, label)

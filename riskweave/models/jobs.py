@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.models import gbt, stages
 from riskweave.models.design import SHORT_LIST, design_matrix as design_rows, test_matrix
-from riskweave.models.store import check_features, load_model, stored_features
+from riskweave.models.store import check_features, load_model, stored_features, update_metadata
 from riskweave.operators import metrics
 from riskweave.plans import evaluation as ev
 from riskweave.session import output_root, run_key
@@ -21,9 +21,18 @@ def design_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return design_rows(spark, source_dir)
 
 
-def train_and_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit the default model on TRAIN rows, store it with metadata, score every training row."""
-    return stages.default_scores(spark, source_dir)
+def train_and_score(
+    spark: SparkSession, source_dir: str, creator: str | None = None, cv_score: float | None = None, lb_score: float | None = None
+) -> DataFrame:
+    """Fit the default model on TRAIN rows, store it with metadata, score every training row.
+
+    ``creator``, ``cv_score`` and ``lb_score`` go into the metadata, also of a model that is
+    already stored.
+    """
+    scores = stages.default_scores(spark, source_dir)
+    given = {"creator": creator, "cv_score": cv_score, "lb_score": lb_score}
+    update_metadata(spark, stages.default_model(spark, source_dir), {k: v for k, v in given.items() if v is not None})
+    return scores
 
 
 def model_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,7 +74,7 @@ def test_submission(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fold-mean default probability of every test applicant, written as a headed CSV."""
     sub = _split_scores(spark, source_dir, "test").select("SK_ID_CURR", F.col("score").alias("TARGET"))
     out = f"{output_root(spark)}/submission/{run_key(stages.cv_dir(spark, source_dir))}"
-    sub.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    sub.write.mode("overwrite").option("header", True).csv(out)
     return spark.read.option("header", True).schema("SK_ID_CURR bigint, TARGET double").csv(out)
 
 
@@ -77,7 +86,7 @@ def export_predictions(spark: SparkSession, source_dir: str, dataset: str) -> Da
         "SK_ID_CURR", F.lit(dataset).alias("dataset"), F.col("score").alias("predictions")
     )
     out = f"{output_root(spark)}/predictions/{run_key(stages.cv_dir(spark, source_dir))}/{dataset}"
-    rows.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    rows.write.mode("overwrite").option("header", True).csv(out)
     return spark.read.option("header", True).schema("SK_ID_CURR bigint, dataset string, predictions double").csv(out)
 
 
@@ -329,7 +338,8 @@ def model_evaluation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     fm = fold_metrics(spark, source_dir)
     parts = [
         long(fm, "fold_metrics", "fold", [c for c in fm.columns if c != "fold"]),
-        long(feature_importance(spark, source_dir).filter(F.col("rank") <= 15), "feature_importance", "feature", ["rank", "importance", "importance_ratio", "cumulative_importance"]),
+        long(feature_importance(spark, source_dir), "feature_importance", "feature", ["rank", "importance", "importance_ratio", "cumulative_importance"]),
+        long(model_eval_curves(spark, source_dir).withColumn("item", F.concat_ws(" ", "split", "threshold")), "curves", "item", ["fpr", "tpr", "precision", "recall"]),
         long(shap_summary(spark, source_dir), "shap_summary", "feature", ["rank", "mean_abs_shap"]),
         long(oos_calibration(spark, source_dir), "calibration", "bin", ["n", "mean_score", "fraction_positive", "brier"]),
         long(model_bootstrap_report(spark, source_dir).withColumn("item", F.concat_ws(" ", "SAMPLE", "confidence_level")), "bootstrap", "item", ["observed_diff", "ci_lower", "ci_upper"]),

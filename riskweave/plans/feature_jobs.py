@@ -25,7 +25,7 @@ from riskweave.plans.feature_table import (
     write_feature_tables,
 )
 from riskweave.session import output_root, run_key
-from riskweave.sources.reader import key_is_null, load_sources, read_raw
+from riskweave.sources.reader import key_is_null, load_sources, read_raw, read_source
 from riskweave.sources.schemas import SOURCE_TABLES
 
 
@@ -66,8 +66,9 @@ def clean_bureau(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attach_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
-    return attach_sample_rows(src.application_train, src.train_markup)
+    """Training applications with their tag; every other column comes back as it is, NaN too."""
+    applications = read_source(spark, source_dir, "application_train", keep_nan=True)
+    return attach_sample_rows(applications, load_sources(spark, source_dir).train_markup)
 
 
 def application_features(spark: SparkSession, source_dir: str) -> DataFrame:

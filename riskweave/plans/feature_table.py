@@ -95,8 +95,16 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> list:
     return out
 
 
+#: Raise this when a feature's formula or the layout changes, so that stored tables are rebuilt.
+TABLES_VERSION = 2
+#: Texts keep their outer spaces, quotes and line breaks.
+CSV_OPTIONS = {
+    "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True, "escape": '"',
+}
+
+
 def feature_table_dir(spark: SparkSession, source_dir: str) -> str:
-    key = run_key("feature_tables", source_dir, source_fingerprint(spark, source_dir), _schema_digest())
+    key = run_key("feature_tables", TABLES_VERSION, source_dir, source_fingerprint(spark, source_dir), _schema_digest())
     return f"{output_root(spark)}/feature_tables/{key}"
 
 
@@ -112,28 +120,32 @@ def write_feature_tables(spark: SparkSession, source_dir: str) -> str:
     part = F.when(F.col("_IS_TEST"), F.lit("test")).otherwise(F.lit("train")).alias("part")
     wide = feature_frame(src).select(*ID_COLUMNS, *[col(c) for c in names], part)
     wide.write.mode("overwrite").partitionBy("part").parquet(f"{out}/tables")
+    test = spark.read.parquet(f"{out}/tables").filter(F.col("part") == "test").drop("part", "TARGET", "SAMPLE")
+    test.write.mode("overwrite").parquet(f"{out}/test")
     train, test = read_feature_tables(spark, out)
-    train.write.mode("overwrite").option("header", True).csv(f"{out}/train_csv")
-    test.write.mode("overwrite").option("header", True).csv(f"{out}/test_csv")
+    write_feature_csv(train, f"{out}/train_csv")
+    write_feature_csv(test, f"{out}/test_csv")
     return out
 
 
 def read_feature_tables(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    """The (train, test) tables of a written folder; the part filter prunes to one folder."""
-    tables = spark.read.parquet(f"{out}/tables")
-    train = tables.filter(F.col("part") == "train").drop("part")
-    test = tables.filter(F.col("part") == "test").drop("part", "TARGET", "SAMPLE")
-    return train, test
+    """The (train, test) tables of a written folder; the part filter prunes to the train files."""
+    train = spark.read.parquet(f"{out}/tables").filter(F.col("part") == "train").drop("part")
+    return train, spark.read.parquet(f"{out}/test")
 
 
 def feature_tables_stage(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """The written (train, test) feature tables for ``source_dir``, built when absent."""
     out = feature_table_dir(spark, source_dir)
-    if not path_exists(spark, f"{out}/tables/_SUCCESS"):
+    if not path_exists(spark, f"{out}/test_csv/_SUCCESS"):
         write_feature_tables(spark, source_dir)
     return read_feature_tables(spark, out)
 
 
+def write_feature_csv(table: DataFrame, folder: str) -> None:
+    table.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+
+
 def read_feature_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
     """Read a headed feature CSV back with the schema of its Parquet twin."""
-    return spark.read.option("header", True).schema(schema).csv(folder)
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(folder)

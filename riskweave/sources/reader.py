@@ -51,19 +51,19 @@ def key_is_null(name: str) -> Column:
     return cond
 
 
-def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one Parquet source, checked against its declared schema, NaN normalised."""
+def read_raw(spark: SparkSession, path: str, name: str, keep_nan: bool = False) -> DataFrame:
+    """Read one Parquet source, checked against its declared schema; NaN becomes NULL unless kept."""
     declared = SCHEMAS[name]
     df = spark.read.parquet(path)
     check_schema(df.schema, declared, name)
     extra = [f.name for f in df.schema.fields if f.name not in declared.fieldNames()]
     df = df.select(*declared.fieldNames(), *extra)
-    return nan_as_null(df)
+    return df if keep_nan else nan_as_null(df)
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Typed, NaN-normalised rows of ``name`` whose keys are all present."""
-    df = read_raw(spark, f"{source_dir.rstrip('/')}/{name}.parquet", name)
+def read_source(spark: SparkSession, source_dir: str, name: str, keep_nan: bool = False) -> DataFrame:
+    """Typed rows of ``name`` whose keys are all present; NaN becomes NULL unless kept."""
+    df = read_raw(spark, f"{source_dir.rstrip('/')}/{name}.parquet", name, keep_nan)
     return df.filter(~key_is_null(name))
 
 

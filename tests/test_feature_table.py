@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from riskweave.plans import feature_jobs
 from riskweave.plans import feature_table as ft
 from riskweave.sources.reader import load_sources
 
@@ -30,8 +31,23 @@ def test_stage_reuses_the_written_tables_and_prunes_to_one_part(spark, odd, caps
     train, test = ft.feature_tables_stage(spark, odd)
     again, _ = ft.feature_tables_stage(spark, odd)
     assert train.inputFiles() == again.inputFiles()
-    for table, part in ((train, "train"), (test, "test")):
-        table.explain(mode="formatted")
-        plan = capsys.readouterr().out
-        filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
-        assert filters and all(f"= {part})" in line for line in filters)
+    train.explain(mode="formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    assert filters and all("= train)" in line for line in filters)
+    files = spark.read.parquet(*test.inputFiles())
+    assert not {"TARGET", "SAMPLE"} & set(files.columns)
+
+
+def test_csv_keeps_texts_as_they_are(spark, tmp_path):
+    # Made-up texts that CSV readers often change.
+    rows = [(1, " padded "), (2, 'say "hi", then'), (3, "two\nlines"), (4, None), (5, "back\\slash"), (6, ",")]
+    table = spark.createDataFrame(rows, "SK_ID_CURR long, NAME string")
+    ft.write_feature_csv(table, f"{tmp_path}/csv")
+    _same(ft.read_feature_csv(spark, f"{tmp_path}/csv", table.schema), table)
+
+
+def test_attached_samples_leave_nan_alone(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/application_train.parquet")
+    got = feature_jobs.attach_sample(spark, sf001)
+    for column in ("EXT_SOURCE_1", "EXT_SOURCE_3"):
+        assert got.filter(F.isnan(column)).count() == raw.filter(F.isnan(column)).count() > 0

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.models import jobs
+from riskweave.models import gbt, jobs
 from riskweave.models.curves import early_stopping_point
 from riskweave.models.store import FeatureMismatch, check_features
 from tests.oracle import duckdb_rows
@@ -88,3 +88,9 @@ def test_early_stopping_rule(spark):
     short = spark.createDataFrame([(1, 0.5), (2, 0.6)], "round int, auc double")
     row = early_stopping_point(short, patience=30).first()
     assert (row.best_round, row.stop_round) == (2, 2)
+
+
+def test_leaf_size_is_lowered_but_never_raised():
+    settings = gbt.DEFAULT
+    assert gbt.leaf_size(settings, gbt.REFERENCE_TRAIN_ROWS // 10) == 186
+    assert gbt.leaf_size(settings, 100 * gbt.REFERENCE_TRAIN_ROWS) == settings.min_leaf
