@@ -39,7 +39,7 @@ DROPPED_WORDS = frozenset(
 )
 #: Elements that may hold a whole article.
 REGIONS = frozenset("article main section div body td".split())
-#: An end tag closes what was left open inside its element, except from inside these.
+#: Separates the words of a class, id or role.
 NAMES = re.compile(r"[^a-z0-9]+")
 
 

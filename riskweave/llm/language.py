@@ -41,7 +41,7 @@ def ngram_codes(text: bytes) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``log_probability`` has a row per table row and a column per language."""
+    """``probability`` has a row per hashed n-gram and a column per language."""
 
     languages: list[str]
     probability: np.ndarray
