@@ -11,7 +11,8 @@ from riskweave.llm.backoff import backoff_scores
 SCHEMA = "doc_id long, text string, word string, n string"
 
 
-def test_against_plain_counts(spark):
+@pytest.mark.parametrize("block_chars", [100, 1_000_000])
+def test_against_plain_counts(spark, block_chars):
     rng = random.Random(4)
     texts = [None, "", " \n", "once", "the the the"] + [" ".join(rng.choices(["a", "b,", "ß", "the", "of", "x y"], k=rng.randrange(60))) for _ in range(40)]
     texts += texts[-3:]
@@ -29,7 +30,7 @@ def test_against_plain_counts(spark):
                 total += log10((0.4 if k else 1.0) * words[w] / sum(words.values()))
         return total
 
-    rows = backoff_scores(spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)).collect()
+    rows = backoff_scores(spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA), block_chars).collect()
     assert len(rows) == len(texts)
     for r in rows:
         assert r.n_words == len(split[r.doc_id]) and r.log10_score == pytest.approx(score(split[r.doc_id]))
