@@ -12,6 +12,9 @@ Methods:
                and leave gaps; a NULL order value gets no rank (NULL)
   row_number   rank plus the position within the tie group by ``tiebreak`` ascending;
                NULL order values are numbered after all others
+
+Where only the newest few rows of each key matter, ``newest`` needs none of this: Spark drops
+the older rows of every key before the shuffle.
 """
 
 from __future__ import annotations
@@ -50,3 +53,17 @@ def recency_number(
         within = Window.partitionBy(*keys, order).orderBy(*[F.col(t).asc_nulls_last() for t in tiebreak])
         number = F.col("_before") + F.row_number().over(within)
     return joined.withColumn(out, number.cast("int")).drop("_before")
+
+
+def newest(df: DataFrame, keys: Sequence[str], order: str, n: int, tiebreak: Sequence[str] | None = None, out: str = "ROW_NUM") -> DataFrame:
+    """The rows numbered 1 to ``n`` within their key, newest first, with that number.
+
+    Without ``tiebreak`` the number is the rank: ties share it, all of them stay, and rows with a
+    NULL order value have none. With ``tiebreak`` the rows are numbered one by one.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last(), *[F.col(t).asc_nulls_last() for t in tiebreak or ()])
+    if tiebreak is None:
+        df, number = df.filter(F.col(order).isNotNull()), F.rank()
+    else:
+        number = F.row_number()
+    return df.withColumn(out, number.over(newest_first)).filter(F.col(out) <= n)

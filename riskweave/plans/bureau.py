@@ -1,8 +1,8 @@
 """Credit-bureau features per applicant.
 
-The rows are numbered newest first per applicant (skew-safe), then one grouping computes
-every segment (all credits, active credits, the 2, 4 and 6 latest), the status counts and
-shares and the repaid share of active credit.
+One grouping computes the segments of all and of active credits, the status counts and shares
+and the repaid share of active credit. A second one covers the 2, 4 and 6 latest credits: every
+task drops an applicant's older credits before the shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.columns import age_in_years, col, safe_ratio
 from riskweave.operators.aggregate import spec_columns, spec_names
-from riskweave.operators.recency import recency_number
+from riskweave.operators.recency import newest, recency_number
 from riskweave.plans.cleaning import clean_bureau
 
 BUREAU_SPEC = (
@@ -52,9 +52,8 @@ def bureau_features(bureau_raw: DataFrame, with_active_debt: bool = False) -> Da
     ``with_active_debt`` adds ``ACTIVE_DEBT`` (raw debt summed over Active credits), so the
     debt-to-income feature can share this grouping instead of scanning the bureau again.
     """
-    rows = credit_recency(
-        clean_bureau(bureau_raw.withColumn("_RAW_DEBT", F.col("AMT_CREDIT_SUM_DEBT")))
-    )
+    rows = clean_bureau(bureau_raw.withColumn("_RAW_DEBT", F.col("AMT_CREDIT_SUM_DEBT")))
+    rows = rows.withColumn("CREDIT_AGE", age_in_years("DAYS_CREDIT"))
     status = F.col("CREDIT_ACTIVE")
     active = status == "Active"
     aggs = [F.count_if(status == s).cast("double").alias(f"BKI_CRED_{s}") for s in CREDIT_STATUSES]
@@ -70,11 +69,13 @@ def bureau_features(bureau_raw: DataFrame, with_active_debt: bool = False) -> Da
     )
     aggs += spec_columns(BUREAU_SPEC, "BKI_GLOB_")
     aggs += spec_columns(BUREAU_SPEC, "BKI_ACTIVE_", where=active)
-    for n in LAST_N:
-        aggs += spec_columns(BUREAU_SPEC, f"BKI_LAST{n}_", where=F.col("ROW_NUM") <= n)
     if with_active_debt:
         aggs.append(F.sum(F.when(active, F.col("_RAW_DEBT"))).alias("ACTIVE_DEBT"))
-    grouped = rows.groupBy("SK_ID_CURR").agg(*aggs)
+    last_aggs = []
+    for n in LAST_N:
+        last_aggs += spec_columns(BUREAU_SPEC, f"BKI_LAST{n}_", where=F.col("ROW_NUM") <= n)
+    last = newest(rows, ["SK_ID_CURR"], "DAYS_CREDIT", max(LAST_N), tiebreak=["SK_ID_BUREAU"]).groupBy("SK_ID_CURR").agg(*last_aggs)
+    grouped = rows.groupBy("SK_ID_CURR").agg(*aggs).join(last, "SK_ID_CURR", "left")
     # Each share's denominator is the status total plus the shares computed before it.
     total = sum((col(n) for n in STATUS_COUNT_NAMES), F.lit(0.0))
     shares = {}

@@ -149,13 +149,13 @@ def payment_row_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def loan_payment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = inst_plan.payment_row_features(load_sources(spark, source_dir).installments_payments)
-    return inst_plan.loan_payment_rollup(rows)
+    values = inst_plan.payment_values(load_sources(spark, source_dir).installments_payments)
+    return inst_plan.loan_payment_rollup(values)
 
 
 def installment_features(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
-    block = inst_plan.installment_features(inst_plan.payment_row_features(src.installments_payments))
+    block = inst_plan.installment_features(src.installments_payments)
     return _long_block(src, block, inst_plan.INSTALLMENT_FEATURES)
 
 

@@ -24,7 +24,7 @@ from riskweave.plans.application import (
 from riskweave.plans.balance import BALANCE_FEATURES, bureau_balance_features
 from riskweave.plans.bureau import BUREAU_FEATURES, bureau_features
 from riskweave.plans.cleaning import clean_application, clean_previous
-from riskweave.plans.installments import INSTALLMENT_FEATURES, installment_features, payment_row_features
+from riskweave.plans.installments import INSTALLMENT_FEATURES, installment_features
 from riskweave.plans.previous import PREVIOUS_FEATURES, previous_features
 from riskweave.session import output_root, path_exists, run_key
 from riskweave.sources.reader import Sources, load_sources
@@ -63,7 +63,7 @@ def feature_frame(src: Sources) -> DataFrame:
         base.join(previous_features(clean_previous(src.previous_application)), "SK_ID_CURR", "left")
         .join(bureau_block, "SK_ID_CURR", "left")
         .join(bureau_balance_features(src.bureau, src.bureau_balance), "SK_ID_CURR", "left")
-        .join(installment_features(payment_row_features(src.installments_payments)), "SK_ID_CURR", "left")
+        .join(installment_features(src.installments_payments), "SK_ID_CURR", "left")
     )
     derived = {**application_feature_columns("ACTIVE_DEBT"), **cross_source_columns()}
     app_cols = application_columns(src)

@@ -1,23 +1,23 @@
 """Payment-behaviour features from instalment payments.
 
-Physical plan, chosen so that no task ever holds all rows of one applicant (a bulk-servicing
-account can own a large share of the table):
-
-* instalment totals: partial aggregate on (applicant, loan, instalment number), joined back;
-* recency rank of the due day: distinct (applicant, due day) counts, a running sum over that
-  small table, joined back (see ``operators.recency``);
-* per-loan aggregates: partial aggregate on the loan, then min/max/mean over the applicant's
-  loans; latest-N aggregates: one conditional grouping on the applicant.
+Physical plan of the feature block:
+
+* the payments are shuffled once, on (applicant, loan, instalment number), and a window over
+  these small groups adds the instalment totals to every row;
+* per-loan aggregates: partial aggregate on the loan, then min/max/mean over the applicant's loans;
+* latest-N aggregates: every task keeps only the newest due days of each applicant before the
+  rows are shuffled to the applicant, so a bulk-servicing account that owns a large share of
+  the table does not land in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.columns import col
 from riskweave.operators.aggregate import spec_columns, spec_names
-from riskweave.operators.recency import recency_number
+from riskweave.operators.recency import newest, recency_number
 
 INSTALMENT_KEYS = ("SK_ID_CURR", "SK_ID_PREV", "NUM_INSTALMENT_NUMBER")
 
@@ -46,44 +46,45 @@ PAYMENT_ROW_COLUMNS = (
 )
 
 
-def instalment_totals(payments: DataFrame) -> DataFrame:
-    """Per instalment: rows with a due amount, and the total paid (0 when nothing paid)."""
-    return payments.groupBy(*INSTALMENT_KEYS).agg(
-        F.count("AMT_INSTALMENT").alias("_cnt"),
-        F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0)).alias("_paid"),
+def payment_values(payments: DataFrame) -> DataFrame:
+    """Every payment row of a numbered instalment (repeats kept) with its derived values."""
+    instalment = Window.partitionBy(*INSTALMENT_KEYS)
+    rows = payments.filter(F.col("NUM_INSTALMENT_NUMBER").isNotNull()).withColumns(
+        {
+            "_cnt": F.count("AMT_INSTALMENT").over(instalment),
+            "_paid": F.coalesce(F.sum("AMT_PAYMENT").over(instalment), F.lit(0.0)),
+        }
     )
-
-
-def payment_row_features(payments: DataFrame) -> DataFrame:
-    """Every payment row (repeats kept) with its instalment- and recency-derived values."""
-    rows = payments.join(instalment_totals(payments), list(INSTALMENT_KEYS), "inner")
     delta = F.col("DAYS_INSTALMENT") - F.col("DAYS_ENTRY_PAYMENT")
     late = F.coalesce(delta < 0, F.lit(False))
-    rows = rows.withColumns(
+    return rows.withColumns(
         {
             "PARTIAL_PAYMENT": (F.col("_cnt") > 1).cast("int"),
             "PAYMENT_DIFF": F.col("AMT_INSTALMENT") - F.col("_paid"),
             "PAYMENT_DELTA_DAYS": delta,
-        }
-    ).withColumns(
-        {
-            "DPD": F.when(late, -F.col("PAYMENT_DELTA_DAYS")).otherwise(F.lit(0)).cast("bigint"),
+            "DPD": F.when(late, -delta).otherwise(F.lit(0)).cast("bigint"),
             "OVR_PAYMENT": late.cast("int"),
         }
-    )
-    ranked = recency_number(rows, ["SK_ID_CURR"], "DAYS_INSTALMENT", method="rank")
+    ).drop("_cnt", "_paid")
+
+
+def payment_row_features(payments: DataFrame) -> DataFrame:
+    """The payment rows with their derived values and the rank of their due day, newest first."""
+    ranked = recency_number(payment_values(payments), ["SK_ID_CURR"], "DAYS_INSTALMENT", method="rank")
     return ranked.select(*PAYMENT_ROW_COLUMNS)
 
 
-def loan_payment_rollup(payment_rows: DataFrame) -> DataFrame:
+def loan_payment_rollup(values: DataFrame) -> DataFrame:
     """Per earlier loan: the 24 payment aggregates over all of its rows."""
-    return payment_rows.groupBy("SK_ID_PREV").agg(*spec_columns(PAYMENT_SPEC)).select("SK_ID_PREV", *LOAN_VALUES)
+    return values.groupBy("SK_ID_PREV").agg(*spec_columns(PAYMENT_SPEC))
 
 
-def installment_features(payment_rows: DataFrame) -> DataFrame:
+def installment_features(payments: DataFrame) -> DataFrame:
     """144 features per applicant with payment rows: ``SK_ID_CURR`` + INSTALLMENT_FEATURES."""
-    loans = loan_payment_rollup(payment_rows)
-    pairs = payment_rows.select("SK_ID_CURR", "SK_ID_PREV").distinct()
+    values = payment_values(payments)
+    # A loan has one applicant, but for errors in the data; then it counts for each of them.
+    loans = values.groupBy("SK_ID_PREV").agg(F.collect_set("SK_ID_CURR").alias("_owners"), *spec_columns(PAYMENT_SPEC))
+    loans = loans.withColumn("SK_ID_CURR", F.explode("_owners"))
     glob_aggs = []
     for v in LOAN_VALUES:
         glob_aggs += [
@@ -91,10 +92,9 @@ def installment_features(payment_rows: DataFrame) -> DataFrame:
             F.max(col(v)).alias(f"INST_GLOB_{v}_MAX"),
             F.avg(col(v)).alias(f"INST_GLOB_{v}_MEAN"),
         ]
-    glob = pairs.join(loans, "SK_ID_PREV", "inner").groupBy("SK_ID_CURR").agg(*glob_aggs)
-    deepest = max(LAST_N)
+    glob = loans.groupBy("SK_ID_CURR").agg(*glob_aggs)
     last_aggs = []
     for k in LAST_N:
         last_aggs += spec_columns(PAYMENT_SPEC, f"INST_LAST{k}_", where=F.col("ROW_NUM") <= k)
-    last = payment_rows.filter(F.col("ROW_NUM") <= deepest).groupBy("SK_ID_CURR").agg(*last_aggs)
+    last = newest(values, ["SK_ID_CURR"], "DAYS_INSTALMENT", max(LAST_N)).groupBy("SK_ID_CURR").agg(*last_aggs)
     return glob.join(last, "SK_ID_CURR", "left").select("SK_ID_CURR", *[col(c) for c in INSTALLMENT_FEATURES])
