@@ -163,15 +163,21 @@ def importance_cutoff(spark: SparkSession, source_dir: str, threshold: float = 0
     )
 
 
-def cv_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean and population spread of fold validation ROC-AUC, plus OOS ROC-AUC of the full fit."""
-    preds = stages.cv_predictions(spark, source_dir).filter(F.col("part") == "valid")
+def cv_score(spark: SparkSession, source_dir: str, features=SHORT_LIST, settings: gbt.Settings = gbt.DEFAULT) -> DataFrame:
+    """Mean and population spread of fold validation ROC-AUC, plus OOS ROC-AUC of the full fit.
+
+    ``features`` and ``settings`` say what is fitted, by default the default model. A fold that
+    lacks one of the classes has no ROC-AUC, and then mean and spread are NULL too.
+    """
+    preds = stages.cv_predictions(spark, source_dir, settings=settings, features=features).filter(F.col("part") == "valid")
     folds = _metric_rows(preds, ["fold"]).select("fold", "roc_auc")
-    full = stages.default_scores(spark, source_dir).filter(F.col("SAMPLE") == "OOS").select("TARGET", F.col("PD").alias("score"))
-    oos = _metric_rows(full.withColumn("g", F.lit(1)), ["g"]).select(F.col("roc_auc").alias("oos_score"))
+    full = stages.default_scores(spark, source_dir, settings, features).filter(F.col("SAMPLE") == "OOS")
+    full = full.select(F.lit(1).alias("g"), "TARGET", F.col("PD").alias("score"))
+    oos = _metric_rows(full, ["g"]).select(F.col("roc_auc").alias("oos_score"))
+    all_defined = F.count("roc_auc") == F.count(F.lit(1))
     agg = folds.groupBy().agg(
-        F.avg("roc_auc").alias("cv_score"),
-        F.stddev_pop("roc_auc").alias("cv_std"),
+        F.when(all_defined, F.avg("roc_auc")).alias("cv_score"),
+        F.when(all_defined, F.stddev_pop("roc_auc")).alias("cv_std"),
         F.transform(F.array_sort(F.collect_list(F.struct("fold", "roc_auc"))), lambda s: s["roc_auc"]).alias("fold_auc"),
     )
     # Both sides are global aggregates of exactly one row.

@@ -94,3 +94,10 @@ def test_leaf_size_is_lowered_but_never_raised():
     settings = gbt.DEFAULT
     assert gbt.leaf_size(settings, gbt.REFERENCE_TRAIN_ROWS // 10) == 186
     assert gbt.leaf_size(settings, 100 * gbt.REFERENCE_TRAIN_ROWS) == settings.min_leaf
+
+
+def test_cv_score_takes_features_and_learner(spark, sf0001):
+    small = gbt.Settings(n_trees=2, max_depth=2)
+    one = jobs.cv_score(spark, sf0001, ["EXT_SOURCE_2", "EXT_SOURCE_3"], small).first()
+    other = jobs.cv_score(spark, sf0001, ["AMT_CREDIT"], small).first()
+    assert len(one.fold_auc) == len(other.fold_auc) == 5 and one.fold_auc != other.fold_auc
