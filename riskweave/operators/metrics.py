@@ -28,6 +28,12 @@ def score_steps(
         F.count_if(F.col(label) == 1).cast("bigint").alias("pos"),
         F.count_if(F.col(label) != 1).cast("bigint").alias("neg"),
     )
+    return ranked_steps(steps, g, score, buckets)
+
+
+def ranked_steps(steps: DataFrame, groups: Sequence[str], score: str = "score", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add the counts below each score and the group totals to distinct scores with ``pos`` and ``neg``."""
+    g = list(groups)
     ranked = prefix_sums(score_buckets(steps, g, score, buckets), g, "_bucket", [score], ["pos", "neg"])
     totals = steps.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return ranked.join(F.broadcast(totals), g, "inner").drop("_bucket")

@@ -25,7 +25,7 @@ from riskweave.plans.feature_table import (
     write_feature_tables,
 )
 from riskweave.session import output_root, run_key
-from riskweave.sources.reader import key_is_null, load_sources, read_raw, read_source
+from riskweave.sources.reader import key_is_null, load_sources, read_raw, read_source, source_path
 from riskweave.sources.schemas import SOURCE_TABLES
 
 
@@ -42,7 +42,7 @@ def ingest_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     out = f"{output_root(spark)}/ingest/{run_key(source_dir)}"
     rows = []
     for name in SOURCE_TABLES:
-        raw = read_raw(spark, f"{source_dir.rstrip('/')}/{name}.parquet", name)
+        raw = read_raw(spark, source_path(spark, source_dir, name), name)
         target = f"{out}/{name}"
         raw.withColumn("_rejected", key_is_null(name)).write.mode("overwrite").partitionBy("_rejected").parquet(target)
         counts = spark.read.parquet(target).groupBy(F.col("_rejected").cast("boolean").alias("flag")).count()

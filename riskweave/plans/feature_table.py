@@ -27,7 +27,8 @@ from riskweave.plans.cleaning import clean_application, clean_previous
 from riskweave.plans.installments import INSTALLMENT_FEATURES, installment_features
 from riskweave.plans.previous import PREVIOUS_FEATURES, previous_features
 from riskweave.session import output_root, path_exists, run_key
-from riskweave.sources.reader import Sources, load_sources
+from riskweave.sources.csv_files import CSV_OPTIONS, READ_OPTIONS
+from riskweave.sources.reader import Sources, load_sources, source_path
 from riskweave.sources.schemas import SCHEMAS, SOURCE_TABLES
 
 ENGINEERED_FEATURES = (
@@ -85,7 +86,7 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> list:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for name in SOURCE_TABLES:
-        p = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+        p = jvm.org.apache.hadoop.fs.Path(source_path(spark, source_dir, name))
         fs = p.getFileSystem(conf)
         total, latest = 0, 0
         for st in fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]:
@@ -97,10 +98,6 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> list:
 
 #: Raise this when a feature's formula or the layout changes, so that stored tables are rebuilt.
 TABLES_VERSION = 2
-#: Texts keep their outer spaces, quotes and line breaks.
-CSV_OPTIONS = {
-    "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True, "escape": '"',
-}
 
 
 def feature_table_dir(spark: SparkSession, source_dir: str) -> str:
@@ -148,4 +145,4 @@ def write_feature_csv(table: DataFrame, folder: str) -> None:
 
 def read_feature_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
     """Read a headed feature CSV back with the schema of its Parquet twin."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(folder)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(folder)

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from riskweave.session import path_exists
+from riskweave.sources.csv_files import read_csv_source
 from riskweave.sources.schemas import KEYS, SCHEMAS
 
 
@@ -51,10 +53,16 @@ def key_is_null(name: str) -> Column:
     return cond
 
 
+def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """The source's Parquet table, or its headed CSV where there is no Parquet."""
+    parquet, csv = (f"{source_dir.rstrip('/')}/{name}.{ending}" for ending in ("parquet", "csv"))
+    return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
+
+
 def read_raw(spark: SparkSession, path: str, name: str, keep_nan: bool = False) -> DataFrame:
-    """Read one Parquet source, checked against its declared schema; NaN becomes NULL unless kept."""
+    """Read one Parquet or CSV source, checked against its declared schema; NaN becomes NULL unless kept."""
     declared = SCHEMAS[name]
-    df = spark.read.parquet(path)
+    df = read_csv_source(spark, path, name) if path.endswith(".csv") else spark.read.parquet(path)
     check_schema(df.schema, declared, name)
     extra = [f.name for f in df.schema.fields if f.name not in declared.fieldNames()]
     df = df.select(*declared.fieldNames(), *extra)
@@ -63,7 +71,7 @@ def read_raw(spark: SparkSession, path: str, name: str, keep_nan: bool = False)
 
 def read_source(spark: SparkSession, source_dir: str, name: str, keep_nan: bool = False) -> DataFrame:
     """Typed rows of ``name`` whose keys are all present; NaN becomes NULL unless kept."""
-    df = read_raw(spark, f"{source_dir.rstrip('/')}/{name}.parquet", name, keep_nan)
+    df = read_raw(spark, source_path(spark, source_dir, name), name, keep_nan)
     return df.filter(~key_is_null(name))
 
 
