@@ -18,7 +18,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ from riskweave.llm.word_hashes import sequence_hashes, word_hashes
 
 WINDOW = 35
 SEED = 16
+#: Over so many groups the documents with one and the same text are spread.
+SPREAD = 32
 HASHES = T.ArrayType(T.LongType())
 REPORT = [
     T.StructField("n_words", T.LongType()), T.StructField("removed", T.ArrayType(T.IntegerType())), T.StructField("kept_sha256", T.StringType()),
@@ -105,21 +107,29 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     shared_anchors = _in_several_texts(seeded, "anchors")
     # The first document stands for all with its text, so a group of copies is not gathered.
-    seeds = seeded.groupBy("t").agg(F.min("doc_id").alias("first_id")).join(shared_anchors, "t")
+    texts = seeded.groupBy("t").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     first = (F.col("d.t") == F.col("s.t")) & F.col("d.doc_id").eqNullSafe(F.col("s.first_id"))
-    around = keyed.alias("d").join(seeds.alias("s"), first).select("s.*", "d.text").dropDuplicates(["t"])
-    windows = stored(around.select("t", "text", _extend("text", "shared_anchors").alias("windows")), "repeat-windows")
-    matched = windows.select("t", "text").join(_in_several_texts(windows, "windows"), "t")
-    changed = matched.select("t", _remove("text", "shared_windows").alias("c")).select("t", "c.*")
-
-    whole = seeded.groupBy("t").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-    joined = seeded.alias("s").join(changed.alias("c"), "t", "left").join(whole, "t", "left")
-    copied = F.col("copies").isNotNull() & (F.col("s.n_words") >= WINDOW)
+    around = keyed.alias("d").join(texts.join(shared_anchors, "t").alias("s"), first).select("s.*", "d.text").dropDuplicates(["t"])
+    found = around.select("t", "first_id", "copies", "text", _extend("text", "shared_anchors").alias("windows"))
+    windows = stored(found, "repeat-windows")
+
+    def spread(doc_id: str) -> Column:
+        return F.pmod(F.hash(doc_id), F.lit(SPREAD)).alias("part")
+
+    # A long text that has copies goes as a whole, so only single texts need their matches.
+    matched = windows.filter("copies = 1").join(_in_several_texts(windows, "windows"), "t")
+    changed = matched.select("t", spread("first_id"), _remove("text", "shared_windows").alias("c"))
+    copied = texts.filter("copies > 1").select("t", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    results = changed.select("t", "part", F.lit(False).alias("copied"), "c.removed", "c.kept_sha256").unionByName(
+        copied.withColumn("copied", F.lit(True)), allowMissingColumns=True
+    )
+    joined = seeded.select("*", spread("doc_id")).alias("s").join(results.alias("r"), ["t", "part"], "left")
+    goes = F.coalesce("r.copied", F.lit(False)) & (F.col("s.n_words") >= WINDOW)
     everything = F.array(F.lit(0), F.col("s.n_words").cast("int"))
     return joined.select(
         "doc_id", "s.n_words",
-        F.when(copied, everything).otherwise(F.coalesce("c.removed", "s.removed")).alias("removed"),
-        F.when(copied, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("c.kept_sha256", "s.kept_sha256")).alias("kept_sha256"),
+        F.when(goes, everything).otherwise(F.coalesce("r.removed", "s.removed")).alias("removed"),
+        F.when(goes, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("r.kept_sha256", "s.kept_sha256")).alias("kept_sha256"),
     )
 
 
