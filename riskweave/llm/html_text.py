@@ -3,9 +3,10 @@
 A page is read once as a stream of parser events and cut into lines, one per block of text.
 Each line has the length of its text, the number of its tags and its place in the page. The
 text-to-tag ratios, smoothed over neighbouring lines with a Gaussian, are split into two
-clusters, and the element that holds most of the dense lines' text is the content region. All
-of its lines are kept, short ones too, apart from navigation, adverts, forms, comments and the
-like, which their elements or class names give away.
+clusters. The content region is the article element with most of the dense text or else the
+smallest element around all dense lines, without small groups of them far from the rest. All of
+its lines are kept, short ones too, apart from lists of links beside the text and from
+navigation, adverts, forms, comments and the like, which their elements or class names give away.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -39,12 +41,25 @@ DROPPED_WORDS = frozenset(
 )
 #: Elements that may hold a whole article.
 REGIONS = frozenset("article main section div body td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: So many lines without dense text part two groups of dense lines.
+GAP = 5
+#: A group with less than this share of the largest group's text is no part of the article.
+OUTLYING = 0.1
 #: Separates the words of a class, id or role.
 NAMES = re.compile(r"[^a-z0-9]+")
 
 
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    regions: tuple[int, ...]
+    heading: bool
+    links: bool  # most of the text is links
+
+
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, region path)`` per line outside dropped elements."""
+    """Collects the lines outside dropped elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -53,14 +68,17 @@ class _Lines(HTMLParser):
         self.names: dict[int, str] = {0: ""}
         self.parts: list[str] = []
         self.tags = 0
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.linked = 0
+        self.lines: list[_Line] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(self.regions)))
+            heading = any(tag in HEADINGS for tag, _ in self.open)
+            self.lines.append(_Line(text, self.tags, tuple(self.regions), heading, self.linked > len(text) / 2))
             self.tags = 0
         self.parts.clear()
+        self.linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -103,6 +121,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
             self.parts.append(data)
+            if any(tag == "a" for tag, _ in self.open):
+                self.linked += len(data.strip())
 
 
 def _smooth(ratio: np.ndarray, radius: int = 2) -> np.ndarray:
@@ -125,6 +145,45 @@ def _threshold(values: np.ndarray) -> float:
     return border
 
 
+def _content(lines: list[_Line], names: dict[int, str]) -> list[_Line]:
+    """The lines of the content region; ``names`` has the tag of every region."""
+    lengths = np.array([len(line.text) for line in lines], dtype=float)
+    ratio = np.log1p(lengths / np.array([max(line.tags, 1) for line in lines]))
+    density = _smooth(ratio)
+    border = min(_threshold(density), density.max())
+    dense = density >= border
+    held: dict[int, float] = {}
+    for length, is_dense, line in zip(lengths, dense, lines):
+        if is_dense:
+            for region in line.regions:
+                held[region] = held.get(region, 0.0) + length
+    holding = [r for r, length in held.items() if length > 0.5 * lengths[dense].sum()]
+    article = next((r for r in holding if names[r] in ("article", "main")), None)
+    if article is not None:
+        return [line for line in lines if article in line.regions]
+
+    # Next to the region with most of the text, short lines and links are dense by their neighbours only.
+    core = max(holding)
+    alone = (ratio >= border) & ~np.array([line.links for line in lines])
+    at = np.flatnonzero(dense & (alone | np.array([core in line.regions for line in lines])))
+    groups = np.split(at, np.flatnonzero(np.diff(at) > GAP) + 1)
+    sizes = [lengths[group].sum() for group in groups]
+    text = [k for group, size in zip(groups, sizes) if size >= OUTLYING * max(sizes) for k in group]
+    for k in range(text[0] - 1, max(text[0] - 1 - GAP, -1), -1):
+        if lines[k].links:
+            break
+        if lines[k].heading:
+            text.append(k)
+    to_core = {r for r in next(line.regions for line in lines if core in line.regions) if r <= core}
+    around = to_core.intersection(*(lines[k].regions for k in text))
+    blocks = {core}.union(*(lines[k].regions for k in text)) - around
+    whole = max(around)
+    return [
+        line for line in lines
+        if whole in line.regions and (not line.links or core in line.regions or not blocks.isdisjoint(line.regions))
+    ]
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: lines of the content region in page order, joined by one space."""
     if not html:
@@ -136,19 +195,7 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    lengths = np.array([len(text) for text, _, _ in lines], dtype=float)
-    density = _smooth(np.log1p(lengths / np.array([max(tags, 1) for _, tags, _ in lines])))
-    dense = density >= min(_threshold(density), density.max())
-    held: dict[int, float] = {}
-    for length, is_dense, (_, _, regions) in zip(lengths, dense, lines):
-        if is_dense:
-            for region in regions:
-                held[region] = held.get(region, 0.0) + length
-    total = lengths[dense].sum()
-    # The innermost region with most of the dense text; an article wins over parts of itself.
-    holding = [r for r, length in held.items() if length > 0.5 * total]
-    region = next((r for r in holding if parser.names[r] in ("article", "main")), max(holding))
-    return " ".join(text for text, _, regions in lines if region in regions)
+    return " ".join(line.text for line in _content(lines, parser.names))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

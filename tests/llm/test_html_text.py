@@ -28,6 +28,18 @@ def test_pages_without_an_article_element():
     assert text.startswith("Paragraph 0") and text.endswith("Short.") and "Link" not in text
 
 
+def test_article_in_several_blocks():
+    story = [f"<p>Paragraph {i} of the story, long enough to count as text.</p>" for i in range(10)]
+    links = "<div>" + "".join(f"<div><a href=/{i}>Link {i}</a></div>" for i in range(30)) + "</div>"
+    want = " ".join(p[3:-4] for p in story)
+    first, second = "".join(story[:6]), "".join(story[6:])
+    assert main_text(f"<body>{links}<section>{first}</section><section>{second}</section>{links}") == want
+    assert main_text(f"<body>{links}<section>{first}</section>{links}<section>{second}</section>{links}") == want
+    assert main_text(f"<body>{links}<div><h1>Headline</h1><div>By A. Writer</div><div>{first}{second}</div></div>{links}") == "Headline By A. Writer " + want
+    far = "<div><p>Some other text that stands alone at the end of the page.</p></div>"
+    assert main_text(f"<body>{links}<div>{first}{second}{first}</div>{links}{far}").endswith("Paragraph 5 of the story, long enough to count as text.")
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text &lt;b&gt; only", "<p>", "<nav>menu</nav>", "<article><p>cut off in the mid", "<p>a</p></div></span><p>b", "<!-- x --><p>1 < 2 & 3"]
     want = ["", "", "", "plain text <b> only", "", "", "cut off in the mid", "a b", "1 < 2 & 3"]
