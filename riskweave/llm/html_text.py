@@ -6,13 +6,15 @@ text-to-tag ratios, smoothed over neighbouring lines with a Gaussian, are split
 clusters. The content region is the article element with most of the dense text or else the
 smallest element around all dense lines, without small groups of them far from the rest. All of
 its lines are kept, short ones too, apart from lists of links beside the text and from
-navigation, adverts, forms, comments and the like, which their elements or class names give away.
+navigation, adverts, forms, comments and the like, which their elements or class names give away
+unless they hold the article itself.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -29,16 +31,24 @@ INLINE = frozenset(
     " strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is no article text.
+#: Elements whose content is no text of the page.
 DROPPED = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video menu dialog".split()
+    "head title script style noscript template button select textarea iframe object svg canvas audio video".split()
 )
+#: Elements that surround an article. A form may also be wrapped around a whole page.
+SURROUNDING = frozenset("nav header footer aside menu dialog".split())
 #: Class, id and role words of what surrounds an article.
 DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement banner sponsored promo promotion nav navigation navbar menu breadcrumb breadcrumbs header footer sidebar"
     " aside complementary contentinfo cookie cookies consent notice notices popup modal newsletter subscribe signup login search share sharing"
     " social related recommended comment comments respond disqus form".split()
 )
+#: Words that may stand beside them in a name such as ``comment-list``; ``no-sidebar`` or ``article-header`` name something else.
+BESIDE_WORDS = frozenset(
+    "site main top bottom bar box area list container wrapper widget block links buttons icons posts articles stories".split()
+)
+#: These are often longer than the article.
+LONG_WORDS = frozenset("comment comments respond disqus related recommended".split())
 #: Elements that may hold a whole article.
 REGIONS = frozenset("article main section div body td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -58,27 +68,48 @@ class _Line(NamedTuple):
     links: bool  # most of the text is links
 
 
+@dataclass
+class _Block:
+    """An element that looks like the surroundings of an article; the first block is the page."""
+
+    parent: int
+    most: float  # with more than this share of the page's text it is the article after all
+    enclosing: int = 0  # main elements around it
+    beside: int = 0  # article and main elements around it
+    articles: int = 0  # article and main elements in it, but in no block inside it
+    chars: int = 0  # likewise
+
+
+def _surrounding_words(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words of the class, id and role names that stand for surroundings as a whole."""
+    found = set()
+    for key, value in attrs:
+        if key in ("class", "id", "role") and value:
+            for name in value.lower().split():
+                words = {word for word in NAMES.split(name) if word}
+                if words <= DROPPED_WORDS | BESIDE_WORDS:
+                    found |= words & DROPPED_WORDS
+    return found
+
+
 class _Lines(HTMLParser):
-    """Collects the lines outside dropped elements."""
+    """Collects the pieces of every line, with the block that each piece is in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, dropped
+        self.open: list[tuple[str, bool, int]] = []  # tag, dropped, block
         self.regions: list[int] = [0]
         self.names: dict[int, str] = {0: ""}
-        self.parts: list[str] = []
+        self.blocks = [_Block(0, 0.0)]
+        self.parts: list[tuple[int, bool, str]] = []  # block, in a link, text
         self.tags = 0
-        self.linked = 0
-        self.lines: list[_Line] = []
+        self.raw: list[tuple[list[tuple[int, bool, str]], int, tuple[int, ...], bool]] = []
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            heading = any(tag in HEADINGS for tag, _ in self.open)
-            self.lines.append(_Line(text, self.tags, tuple(self.regions), heading, self.linked > len(text) / 2))
-            self.tags = 0
-        self.parts.clear()
-        self.linked = 0
+        if self.parts:
+            heading = any(tag in HEADINGS for tag, _, _ in self.open)
+            self.raw.append((self.parts, self.tags, tuple(self.regions), heading))
+            self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -86,18 +117,76 @@ class _Lines(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        dropped = bool(self.open and self.open[-1][1]) or tag in DROPPED or self._surrounds(tag, attrs)
-        self.open.append((tag, dropped))
+        _, dropped, block = self.open[-1] if self.open else ("", False, 0)
+        dropped = dropped or tag in DROPPED
+        if not dropped:
+            if tag in ("article", "main"):
+                self.blocks[block].articles += 1
+            most = self._surrounds(tag, attrs)
+            if most is not None:
+                around = [t for t, _, _ in self.open if t in ("article", "main")]
+                self.blocks.append(_Block(block, most, around.count("main"), len(around)))
+                block = len(self.blocks) - 1
+        self.open.append((tag, dropped, block))
         if tag in REGIONS:
             self.regions.append(len(self.names))
             self.names[self.regions[-1]] = tag
 
-    def _surrounds(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _surrounds(self, tag: str, attrs: list[tuple[str, str | None]]) -> float | None:
+        """``_Block.most`` if the element looks like surroundings."""
         if tag in ("html", "body", "article", "main"):
-            return False
-        if tag == "header":
-            return not any(t == "article" for t, _ in self.open)
-        return any(k in ("class", "id", "role") and v and not DROPPED_WORDS.isdisjoint(NAMES.split(v.lower())) for k, v in attrs)
+            return None
+        words = _surrounding_words(attrs)
+        if any(t in ("article", "main") for t, _, _ in self.open):  # the article's own header
+            words.discard("header")
+            if tag == "header" and not words:
+                return None
+        if tag in SURROUNDING:
+            return np.inf
+        if words & LONG_WORDS:
+            return 0.9
+        return 0.5 if words or tag == "form" else None
+
+    def kept_blocks(self) -> list[bool]:
+        """Which blocks hold the article, or most of the page's text, and are no surroundings."""
+        blocks = self.blocks
+        chars, articles = [b.chars for b in blocks], [b.articles for b in blocks]
+        for k in range(len(blocks) - 1, 0, -1):
+            articles[blocks[k].parent] += articles[k]
+            if blocks[k].most < np.inf or articles[k]:
+                chars[blocks[k].parent] += chars[k]
+        kept, outside = [True], [blocks[0].articles]
+        for k, block in enumerate(blocks[1:], 1):
+            others = outside[block.parent]
+            most = max(block.most, 0.9) if others > block.beside else block.most
+            holds_article = articles[k] > 0 and others <= block.enclosing
+            kept.append(kept[block.parent] and (holds_article or chars[k] > most * chars[0]))
+            outside.append(others + block.articles)
+        return kept
+
+    def lines(self) -> list[_Line]:
+        for parts, *_ in self.raw:
+            for block, _, text in parts:
+                self.blocks[block].chars += len(text.strip())
+        # If nothing is left, names have misled; elements such as nav have not.
+        return self._lines(self.kept_blocks()) or self._lines(self._not_surrounding())
+
+    def _not_surrounding(self) -> list[bool]:
+        kept = [True]
+        for block in self.blocks[1:]:
+            kept.append(kept[block.parent] and block.most < np.inf)
+        return kept
+
+    def _lines(self, kept: list[bool]) -> list[_Line]:
+        lines, tags = [], 0
+        for parts, more_tags, regions, heading in self.raw:
+            tags += more_tags
+            text = " ".join("".join(part for block, _, part in parts if kept[block]).split())
+            if text:
+                linked = sum(len(part.strip()) for block, link, part in parts if link and kept[block])
+                lines.append(_Line(text, tags, regions, heading, linked > len(text) / 2))
+                tags = 0
+        return lines
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -110,7 +199,7 @@ class _Lines(HTMLParser):
             self.end_line()
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
-                for closed, _ in self.open[k:]:
+                for closed, _, _ in self.open[k:]:
                     if closed in REGIONS:
                         self.regions.pop()
                 del self.open[k:]
@@ -119,10 +208,9 @@ class _Lines(HTMLParser):
                 return  # a stray inline end tag closes no block
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.parts.append(data)
-            if any(tag == "a" for tag, _ in self.open):
-                self.linked += len(data.strip())
+        _, dropped, block = self.open[-1] if self.open else ("", False, 0)
+        if not dropped:
+            self.parts.append((block, any(tag == "a" for tag, _, _ in self.open), data))
 
 
 def _smooth(ratio: np.ndarray, radius: int = 2) -> np.ndarray:
@@ -192,7 +280,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.lines()
     if not lines:
         return ""
     return " ".join(line.text for line in _content(lines, parser.names))

@@ -40,6 +40,20 @@ def test_article_in_several_blocks():
     assert main_text(f"<body>{links}<div>{first}{second}{first}</div>{links}{far}").endswith("Paragraph 5 of the story, long enough to count as text.")
 
 
+def test_names_that_only_mention_surroundings():
+    story = "".join(f"<p>Paragraph {i} of the story, long enough to count as text.</p>" for i in range(8))
+    want = " ".join(story[3:-4].split("</p><p>"))
+    for name in ("content no-sidebar", "with-comments", "notice", "sidebar"):
+        assert main_text(f'<body><nav>Menu</nav><div class="{name}"><article>{story}</article></div><footer>End</footer>') == want
+        assert main_text(f'<body><nav>Menu</nav><div class="{name}">{story}</div><footer>End</footer>') == want
+    assert main_text(f'<article><div class="article-header"><h1>Headline</h1></div>{story}</article>') == "Headline " + want
+    assert main_text(f'<body><form id=form><div class=ad>Buy!</div><div>{story}</div></form>') == want
+    comments = f"<ol class=comment-list><li><article>{story}{story}</article></ol>"
+    assert main_text(f"<main><article>{story}</article>{comments}</main>") == want
+    assert main_text(f"<article>{story}{comments}</article>") == want
+    assert main_text(f"<body><div>{story}</div><div class=comments>{story}{story}</div>") == want
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text &lt;b&gt; only", "<p>", "<nav>menu</nav>", "<article><p>cut off in the mid", "<p>a</p></div></span><p>b", "<!-- x --><p>1 < 2 & 3"]
     want = ["", "", "", "plain text <b> only", "", "", "cut off in the mid", "a b", "1 < 2 & 3"]
