@@ -51,6 +51,22 @@ BESIDE_WORDS = frozenset(
 LONG_WORDS = frozenset("comment comments respond disqus related recommended".split())
 #: Elements that may hold a whole article.
 REGIONS = frozenset("article main section div body td".split())
+#: What a head may hold; anything else ends it.
+IN_HEAD = frozenset("title meta link script style base noscript template".split())
+#: HTML lets some end tags be left out: the elements that a start tag ends, unless one of the others was opened since.
+TABLE_PARTS = frozenset("table caption td th button object template".split())
+ENDS = {
+    **dict.fromkeys(
+        "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header"
+        " hgroup hr main menu nav ol p pre search section summary table ul".split(),
+        (frozenset(["p"]), TABLE_PARTS),
+    ),
+    "li": (frozenset(["li", "p"]), TABLE_PARTS | {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd", "p"]), TABLE_PARTS | {"dl"})),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th", "caption"]), frozenset(["table"]))),
+    "tr": (frozenset(["tr", "caption"]), frozenset(["table"])),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (frozenset(["tbody", "thead", "tfoot", "tr", "caption"]), frozenset(["table"]))),
+}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: So many lines without dense text part two groups of dense lines.
 GAP = 5
@@ -115,6 +131,7 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
+        self._end_open(tag)
         if tag in VOID:
             return
         _, dropped, block = self.open[-1] if self.open else ("", False, 0)
@@ -132,6 +149,31 @@ class _Lines(HTMLParser):
             self.regions.append(len(self.names))
             self.names[self.regions[-1]] = tag
 
+    def _close(self, k: int) -> None:
+        """Close the open element ``k`` and all inside it."""
+        for closed, _, _ in self.open[k:]:
+            if closed in REGIONS:
+                self.regions.pop()
+        del self.open[k:]
+
+    def _end_open(self, tag: str) -> None:
+        """Close the elements without an end tag that end where ``tag`` starts."""
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
+        elif tag == "body":
+            head = next((k for k, (t, _, _) in enumerate(self.open) if t == "head"), None)
+            if head is not None:
+                self._close(head)
+        ended, kept_open = ENDS.get(tag, ((), ()))
+        outermost = None
+        for k in range(len(self.open) - 1, -1, -1) if ended else ():
+            if self.open[k][0] in ended:
+                outermost = k
+            elif self.open[k][0] in kept_open:
+                break
+        if outermost is not None:
+            self._close(outermost)
+
     def _surrounds(self, tag: str, attrs: list[tuple[str, str | None]]) -> float | None:
         """``_Block.most`` if the element looks like surroundings."""
         if tag in ("html", "body", "article", "main"):
@@ -199,15 +241,14 @@ class _Lines(HTMLParser):
             self.end_line()
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
-                for closed, _, _ in self.open[k:]:
-                    if closed in REGIONS:
-                        self.regions.pop()
-                del self.open[k:]
+                self._close(k)
                 return
             if tag in INLINE and self.open[k][0] not in INLINE:
                 return  # a stray inline end tag closes no block
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._close(len(self.open) - 1)
         _, dropped, block = self.open[-1] if self.open else ("", False, 0)
         if not dropped:
             self.parts.append((block, any(tag == "a" for tag, _, _ in self.open), data))

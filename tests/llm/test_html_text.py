@@ -54,6 +54,15 @@ def test_names_that_only_mention_surroundings():
     assert main_text(f"<body><div>{story}</div><div class=comments>{story}{story}</div>") == want
 
 
+def test_end_tags_left_out():
+    assert main_text("<html><head><title>T</title><body><p>One<p>Two") == "One Two"
+    assert main_text("<head><meta charset=x><title>T</title><p>One<p>Two") == "One Two"
+    assert main_text("<head><title>T</title>One") == "One"
+    assert main_text("<article><p>One<p class=notice>Cookies!<p>Two<div>Three</div></article>") == "One Two Three"
+    assert main_text("<article><ul><li>One<li class=ad>Buy!<ul><li>Now!</ul><li>Two</ul>Three</article>") == "One Two Three"
+    assert main_text("<article><table><tr><td>One<td class=ad>Buy!<td>Two<tr class=ad><td>Buy!<tr><td>Three</table></article>") == "One Two Three"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text &lt;b&gt; only", "<p>", "<nav>menu</nav>", "<article><p>cut off in the mid", "<p>a</p></div></span><p>b", "<!-- x --><p>1 < 2 & 3"]
     want = ["", "", "", "plain text <b> only", "", "", "cut off in the mid", "a b", "1 < 2 & 3"]
