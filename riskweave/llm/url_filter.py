@@ -2,7 +2,8 @@
 
 A rule such as ``example.com/en/`` fits the host and all its subdomains when the path of the
 URL starts with the rule's path; the longest fitting rule decides. The URLs that rules decide
-are the labelled examples. A boosted-tree classifier learns from their lexical features and
+are the labelled examples. All of them count for the share of blocked URLs per suffix and domain.
+A boosted-tree classifier learns from these shares and the lexical features of a sample and
 judges every URL that no rule fits.
 """
 
@@ -94,18 +95,22 @@ def lexical_features(pages: DataFrame) -> DataFrame:
     })
 
 
-def _block_shares(labelled: DataFrame, key: str) -> DataFrame:
-    """Smoothed share of blocked examples and log count per value of ``key``."""
-    n = F.count(F.lit(1))
-    return labelled.groupBy(key).agg(
-        ((F.sum("label") + 1) / (n + 2)).alias(f"{key}_block_share"), F.log1p(n).alias(f"{key}_count")
+def _suffix_statistics(judged: DataFrame) -> dict[str, DataFrame]:
+    """Smoothed share of blocked URLs and log count per suffix and per domain, from all that rules decide."""
+    decided = judged.filter(F.col("rule_verdict").isNotNull()).select(
+        F.substring_index("host", ".", -2).alias("domain"), (F.col("rule_verdict") == "block").cast("long").alias("blocked")
     )
+    domains = stored(decided.groupBy("domain").agg(F.sum("blocked").alias("blocked"), F.count(F.lit(1)).alias("n")), "url-domains")
+    suffixes = domains.groupBy(F.substring_index("domain", ".", -1).alias("suffix")).agg(F.sum("blocked").alias("blocked"), F.sum("n").alias("n"))
+    return {
+        key: table.select(key, ((F.col("blocked") + 1) / (F.col("n") + 2)).alias(f"{key}_block_share"), F.log1p("n").alias(f"{key}_count"))
+        for key, table in (("suffix", stored(suffixes, "url-suffixes")), ("domain", domains))
+    }
 
 
-def _with_suffix_statistics(features: DataFrame, statistics: Sequence[DataFrame]) -> DataFrame:
-    # At most one row per training example, whose number is bounded: safe to broadcast.
-    for key, table in zip(("suffix", "domain"), statistics):
-        features = features.join(F.broadcast(table), key, "left")
+def _with_suffix_statistics(features: DataFrame, statistics: dict[str, DataFrame]) -> DataFrame:
+    for key, table in statistics.items():
+        features = features.join(table, key, "left")
     return features.fillna({"suffix_block_share": 0.5, "suffix_count": 0.0, "domain_block_share": 0.5, "domain_count": 0.0})
 
 
@@ -125,7 +130,8 @@ def judge_urls(
     """Return ``page_id, host, path, rule, verdict, block_probability`` for every row of ``pages``.
 
     ``pages`` needs ``page_id`` and ``url``; other columns are ignored. The classifier learns
-    from at most ``examples_per_verdict`` rule-decided URLs per verdict, chosen by hash. If the
+    from at most ``examples_per_verdict`` rule-decided URLs per verdict, chosen by hash; the
+    statistics of suffixes and domains among its features come from all of them. If the
     rules yield examples of one verdict only, that verdict holds for all other URLs; without
     any example they are allowed. ``block_probability`` is null where a rule decides. Repeated
     rows stay repeated; a null URL has an empty host and path and is judged by the classifier.
@@ -146,7 +152,7 @@ def judge_urls(
         only = 1.0 if verdicts == {1.0} else 0.0
         scored = judged.withColumn("block_probability", F.lit(only))
     else:
-        statistics = [_block_shares(labelled, key) for key in ("suffix", "domain")]
+        statistics = _suffix_statistics(judged)
         model = fit(_with_suffix_statistics(labelled, statistics), iterations, depth)
         scored = model.transform(_with_suffix_statistics(lexical_features(judged), statistics))
         scored = scored.withColumn("block_probability", F.get(vector_to_array("probability"), F.lit(1)))

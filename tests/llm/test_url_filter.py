@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from riskweave.llm.url_filter import RULES, judge_urls
+from riskweave.llm.url_filter import RULES, Rule, judge_urls
 
 SCHEMA = "page_id long, url string, host string, label string"
 
@@ -48,3 +48,15 @@ def test_classifier_learns_from_lexical_features(spark):
     rows = judge_urls(ruled.unionAll(unseen)).filter("page_id >= 10000").collect()
     right = sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in rows)
     assert all(r.rule is None for r in rows) and right >= 0.9 * len(rows)
+
+
+def test_domains_outside_the_sample_count(spark):
+    # Invented addresses: nothing but the domain tells whether a page without a rule is like the blocked ones.
+    rules = [Rule("allow", "net/ab/"), Rule("block", "net/ba/")]
+    site, page = F.pmod("id", F.lit(400)) + 100, F.floor(F.col("id") / 400)
+    folder = F.when(page == 5, "xy").when(F.pmod(F.xxhash64(site), F.lit(2)) == 0, "ab").otherwise("ba")
+    pages = spark.range(2400).select(site.alias("page_id"), F.format_string("http://d%d.net/%s/%d", site, folder, page).alias("url"))
+    rows = judge_urls(pages, rules, examples_per_verdict=50).collect()
+    blocked = {r.page_id for r in rows if r.rule == "net/ba/"}
+    unruled = [r for r in rows if r.rule is None]
+    assert len(unruled) == 400 and sum((r.verdict == "block") == (r.page_id in blocked) for r in unruled) >= 380
