@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.llm.tables import read_table, stored
@@ -55,15 +55,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, most_copi
     )
 
 
-def copies_to_take(sized: DataFrame, targets: DataFrame, seed: int = 11) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` to documents with ``doc_id, source, size``."""
+def copies_to_take(sized: DataFrame, targets: DataFrame, seed: int = 11, ties: Sequence[str] = ()) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies`` to documents with ``doc_id, source, size``.
+
+    The columns ``ties`` order documents with one and the same id and stand in for a null id.
+    """
     same_source = F.col("d.source").eqNullSafe(F.col("t.source"))
     docs = sized.alias("d").join(targets.alias("t"), same_source, "left").select("d.*", "t.source_size", "t.target")
     per_document = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     docs = docs.withColumns({
         "_expected": F.least(F.round(per_document * COPY).cast("long"), F.lit(MOST_COPIES * COPY)),
         "_band": F.floor(F.log2(F.col("size") + 1) * 4).cast("int"),
-        "_order": F.xxhash64("doc_id", F.lit(seed)),
+        "_order": F.xxhash64("doc_id", *[F.when(F.col("doc_id").isNull(), F.col(c)) for c in ties], F.lit(seed)),
     }).withColumn("_group", F.pmod("_order", F.lit(GROUPS)).cast("int"))
 
     # Running sums per (source, band, group), on top of the totals of all earlier groups.
@@ -75,7 +78,7 @@ def copies_to_take(sized: DataFrame, targets: DataFrame, seed: int = 11) -> Data
         F.col("d.source").eqNullSafe(F.col("s.source"))
         & (F.col("d._band") == F.col("s._band")) & (F.col("d._group") == F.col("s._group"))
     )
-    up_to_here = Window.partitionBy(*group).orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    up_to_here = Window.partitionBy(*group).orderBy("_order", "doc_id", *ties).rowsBetween(Window.unboundedPreceding, 0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed + 1)), F.lit(COPY))
     end = offset + F.col("_start") + F.sum("_expected").over(up_to_here)
     placed = docs.alias("d").join(starts.alias("s"), same_group).select("d.*", "s._start").withColumn("_end", end)
@@ -83,6 +86,11 @@ def copies_to_take(sized: DataFrame, targets: DataFrame, seed: int = 11) -> Data
     return placed.withColumn("copies", crossed.cast("long")).drop("_expected", "_order", "_start", "_end", "_band", "_group")
 
 
+def _sizes(docs: DataFrame, *others: Column) -> DataFrame:
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return stored(docs.select("doc_id", "source", size.alias("size"), *others), "document-sizes")
+
+
 def mix_sources(docs: DataFrame) -> DataFrame:
     """Return ``doc_id, source, size, source_size, target, copies, taken`` for every document.
 
@@ -91,8 +99,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     source has no words, it is not taken. Repeated rows count and are taken separately. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(docs.select("doc_id", "source", size.alias("size")), "document-sizes")
+    sized = _sizes(docs)
     taken = copies_to_take(sized, stored(source_targets(sized), "source-targets"))
     return taken.withColumn("taken", F.col("copies") * F.col("size"))
 
@@ -101,11 +108,13 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document with ``copies`` of 1 or more once per copy.
 
     Returns the columns of ``docs`` and ``copy`` (1, 2, ...), which makes the repeats distinct.
-    ``doc_id`` has to tell the documents apart.
+    Documents with a null ``doc_id`` or one and the same are told apart by a row key.
     """
-    copies = mix_sources(docs).filter(F.col("copies") > 0).select(F.col("doc_id").alias("_id"), "copies")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents-to-mix")
+    sized = _sizes(keyed, F.col("_row"), F.xxhash64("text").alias("_text"))
+    copies = copies_to_take(sized, stored(source_targets(sized), "source-targets"), ties=["_text"])
+    taken = keyed.join(copies.filter(F.col("copies") > 0).select("_row", F.col("copies").alias("_copies")), "_row")
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

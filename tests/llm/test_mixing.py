@@ -60,6 +60,12 @@ def test_mixed_documents_repeat_by_copy(spark):
     assert sorted((r.doc_id, r["copy"]) for r in mix.collect()) == sorted((d, k) for d, n in copies.items() for k in range(1, n + 1))
 
 
+def test_documents_with_null_and_equal_ids(spark):
+    docs = spark.createDataFrame([((None, 7, i)[i % 3], f"text {i}", "a", None, "t") for i in range(60)], SCHEMA)
+    mix = mixed_documents(docs).collect()  # a single source is taken as it is
+    assert sorted((r.text, r["copy"]) for r in mix) == sorted((f"text {i}", 1) for i in range(60))
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 
