@@ -87,3 +87,11 @@ def test_narrow_types_reports_every_column(spark, odd):
     found = source_reports.narrow_types(spark, odd).collect()
     assert len(found) == sum(len(s.fields) for s in SCHEMAS.values())
     assert all(r["to_type"] == "bigint" for r in found if r["column"].startswith("SK_ID_"))
+
+
+def test_csv_of_numbers_is_split_over_tasks(spark, tmp_path):
+    path = tmp_path / "installments_payments.csv"
+    header = ",".join(SCHEMAS["installments_payments"].fieldNames())
+    path.write_text(header + "\n" + "".join(f"{i},1,1,1,-5,-6,2.5,\n" for i in range(400_000)))
+    table = read_csv_source(spark, str(path), "installments_payments")
+    assert table.rdd.getNumPartitions() > 1 and table.distinct().count() == 400_000
