@@ -13,4 +13,7 @@ it to a whole source table.
   repeats        removal of word sequences that occur more than once in the corpus
   credentials    secrets in documents and how many owners share them
   near_copies    classes of near-identical documents and their links
+  collocations   phrases whose words occur together more often than apart
+  manifest       one digest for a whole dataset, with a proof for every row
+  toxicity       toxicity scores of texts, also of deliberately misspelt ones
 """
