@@ -16,10 +16,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm.numbering import numbered
+from riskweave.llm.numbering import first_of_each, numbered
 from riskweave.llm.quotient_filter import QuotientFilter, merged, permute, restore, sum_sorted
 from riskweave.llm.tables import read_table, stored
 
@@ -240,8 +240,8 @@ def collocations(docs: DataFrame, least: int = 30, best: int = 2000) -> DataFram
         word = words.select(F.col("id").alias(f"w{i}"), F.col("word").alias(f"t{i}"), *([F.col("lang")] if i == 1 else []))
         named = named.join(word, f"w{i}", "inner" if i < 3 else "left")
     named = named.withColumn("phrase", F.concat_ws(" ", "t1", "t2", "t3", "t4"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = named.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
+    named = named.select("lang", "phrase", "a", "l", "r", "score")
+    ranked = first_of_each(named, "lang", [F.desc("score"), F.desc("a"), "phrase"], best, "rank")
     return ranked.join(languages, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.llm.tables import read_table, stored
@@ -46,32 +46,37 @@ PATTERNS = (
 )
 
 
-def _spans(text: Column, matches: Column, number: int, pattern: Pattern) -> Column:
-    """Spans of ``matches``: each starts where the texts between the matches have led to."""
-    nothing = F.array().cast("array<struct<start:int,kind:int,end:int,value:bigint>>")
-    between = F.split(text, pattern.regex, -1)
+def _matches(text: Column, number: int, pattern: Pattern) -> Column:
+    """Every match: characters between it and the one before, its length, its value if long enough."""
+    found = F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(0))
+    gaps = F.transform(F.split(text, pattern.regex, -1), lambda between: F.length(between))
 
-    def step(state: Column, i: Column) -> Column:
-        match = F.get(matches, i)
-        start = state["at"] + F.length(F.get(state["between"], i))
-        end = start + F.length(match)
-        value = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.xxhash64(value).alias("value"))
-        found = F.when(F.length(value) >= pattern.shortest, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), state["between"].alias("between"), found.alias("found"))
+    def match(written: Column, gap: Column) -> Column:
+        value = F.regexp_extract(written, pattern.regex, pattern.group) if pattern.group else written
+        kept = F.when(F.length(value) >= pattern.shortest, F.xxhash64(value))
+        return F.struct(F.lit(number).alias("kind"), gap.alias("gap"), F.length(written).alias("length"), kept.alias("value"))
 
-    start = F.struct(F.lit(0).alias("at"), between.alias("between"), nothing.alias("found"))
-    walked = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, step, lambda state: state["found"])
-    return F.when(F.size(matches) > 0, walked).otherwise(nothing)
+    return F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), match)
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``found``: the candidates' spans, in order of start and pattern."""
-    others = [c for c in docs.columns if c != "text"]
-    texts = docs.select(*others, F.coalesce("text", F.lit("")).alias("_text"))
-    matches = {f"_m{i}": F.regexp_extract_all("_text", F.lit(p.regex), F.lit(0)) for i, p in enumerate(PATTERNS)}
-    spans = [_spans(F.col("_text"), F.col(f"_m{i}"), i, p) for i, p in enumerate(PATTERNS)]
-    return texts.withColumns(matches).select(*others, F.sort_array(F.concat(*spans)).alias("found"))
+    """Replace ``text`` by ``matches``, those of each pattern in the order of the text."""
+    text = F.coalesce("text", F.lit(""))
+    matches = F.concat(*[_matches(text, i, p) for i, p in enumerate(PATTERNS)])
+    return docs.select(*[c for c in docs.columns if c != "text"], matches.alias("matches"))
+
+
+def _with_places(found: DataFrame) -> DataFrame:
+    """``_row, owner, repository, start, kind, end, value`` of all candidates.
+
+    A match starts where the lengths of all before it, and between them, have led to.
+    """
+    each = found.filter(F.size("matches") > 0).select(
+        "_row", F.col("source").alias("owner"), F.col("doc_id").alias("repository"), F.posexplode("matches").alias("_at", "_match")
+    ).select("*", "_match.*")
+    up_to_here = Window.partitionBy("_row", "kind").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    placed = each.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(up_to_here).cast("int")).filter(F.col("value").isNotNull())
+    return placed.select("_row", "owner", "repository", (F.col("end") - F.col("length")).alias("start"), "kind", "end", "value")
 
 
 def owner_counts(found: DataFrame) -> DataFrame:
@@ -88,21 +93,21 @@ def owner_counts(found: DataFrame) -> DataFrame:
 def find_credentials(docs: DataFrame, most_owners: int = 1) -> DataFrame:
     """Add ``credentials`` to the columns of ``docs`` other than ``text``.
 
-    ``credentials`` is an array of ``start, kind, end, live``: character offsets (``end``
-    exclusive), the index in ``PATTERNS``, and whether at most ``most_owners`` sources hold the
-    value. A missing source is an owner of its own. The document is the repository. A null
+    ``credentials`` is an array of ``start, kind, end, live, free``: character offsets (``end``
+    exclusive), the index in ``PATTERNS``, whether at most ``most_owners`` sources hold the
+    value, and where all earlier ones have ended. A missing source is an owner of its own. The document is the repository. A null
     text has no credentials; repeated rows stay repeated.
     """
     found = stored(candidates(docs).withColumn("_row", F.monotonically_increasing_id()), "credential-candidates")
-    each = found.filter(F.size("found") > 0).select(
-        "_row", F.col("source").alias("owner"), F.col("doc_id").alias("repository"), F.inline("found")
-    )
+    each = _with_places(found)
     shared = owner_counts(each.select("value", "owner", "repository")).filter(F.col("owners") > most_owners)
     judged = each.join(shared.select("value", "owners"), "value", "left")
-    span = F.struct("start", "kind", "end", F.col("owners").isNull().alias("live"))
+    before = Window.partitionBy("_row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    judged = judged.withColumn("free", F.coalesce(F.max("end").over(before), F.lit(0)))
+    span = F.struct("start", "kind", "end", F.col("owners").isNull().alias("live"), "free")
     by_row = judged.groupBy("_row").agg(F.sort_array(F.collect_list(span)).alias("credentials"))
     none = F.array().cast(by_row.schema["credentials"].dataType)
-    joined = found.drop("found").join(by_row, "_row", "left").drop("_row")
+    joined = found.drop("matches").join(by_row, "_row", "left").drop("_row")
     return joined.withColumn("credentials", F.coalesce("credentials", none))
 
 
@@ -137,14 +142,25 @@ def credential_report(docs: DataFrame) -> DataFrame:
 
 
 def _masked(text: Column, spans: Column, live: str, copied: str) -> Column:
-    def step(state: Column, s: Column) -> Column:
-        mask = F.when(s["live"], live).otherwise(copied)
-        upto = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        out = F.when(s["start"] >= state["at"], F.concat(state["out"], upto, mask)).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    """``text`` with a mask for each span. Spans that overlap the ones before add none."""
+    # A long text is cut once, so that taking out a part doesn't start from its first character.
+    cut = 4096
+    pieces = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / cut).cast("int")), lambda i: F.substring(text, i * cut + 1, F.lit(cut)))
+
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / cut).cast("int")
+        holding = F.array_join(F.slice(pieces, first + 1, F.floor(end / cut).cast("int") - first + 1), "")
+        return F.substring(holding, start - first * cut + 1, end - start)
+
+    def masked(pieces: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.when(s["start"] >= s["free"], F.concat(
+            between(pieces, s["free"], s["start"]), F.when(s["live"], live).otherwise(copied)
+        )).otherwise(""))
+        end = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(parts, ""), between(pieces, end, F.length(text)))
+
+    # A list of one, so that the pieces are made once and not for every span.
+    return F.get(F.transform(F.array(pieces), masked), F.lit(0))
 
 
 def mask_credentials(docs: DataFrame, live: str = "[credential]", copied: str = "[example credential]") -> DataFrame:

@@ -128,6 +128,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text is in a learned language, with ``lang`` filled in where it is null."""
+    plain = [F.col(c) if c in ("text", "lang") else F.col(c).alias(f"_{i}") for i, c in enumerate(docs.columns)]
+    named = identify_languages(docs.select(*plain), model).filter(F.col("lang_pred") != UNKNOWN)
+    named = named.withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return named.select(*[F.col(c if c in ("text", "lang") else f"_{i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def is_held_out() -> Column:
     """A quarter of the documents, by id, never teaches the model."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))

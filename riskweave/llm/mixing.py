@@ -55,10 +55,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, most_copi
     )
 
 
-def copies_to_take(sized: DataFrame, targets: DataFrame, seed: int = 11, ties: Sequence[str] = ()) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` to documents with ``doc_id, source, size``.
+def copies_to_take(sized: DataFrame, targets: DataFrame, seed: int = 11) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies`` to documents with ``doc_id, source, size, text_hash``.
 
-    The columns ``ties`` order documents with one and the same id and stand in for a null id.
+    The hash of the text orders documents with a null id or with one and the same.
     """
     same_source = F.col("d.source").eqNullSafe(F.col("t.source"))
     docs = sized.alias("d").join(targets.alias("t"), same_source, "left").select("d.*", "t.source_size", "t.target")
@@ -66,7 +66,7 @@ def copies_to_take(sized: DataFrame, targets: DataFrame, seed: int = 11, ties: S
     docs = docs.withColumns({
         "_expected": F.least(F.round(per_document * COPY).cast("long"), F.lit(MOST_COPIES * COPY)),
         "_band": F.floor(F.log2(F.col("size") + 1) * 4).cast("int"),
-        "_order": F.xxhash64("doc_id", *[F.when(F.col("doc_id").isNull(), F.col(c)) for c in ties], F.lit(seed)),
+        "_order": F.xxhash64("doc_id", "text_hash", F.lit(seed)),
     }).withColumn("_group", F.pmod("_order", F.lit(GROUPS)).cast("int"))
 
     # Running sums per (source, band, group), on top of the totals of all earlier groups.
@@ -78,7 +78,7 @@ def copies_to_take(sized: DataFrame, targets: DataFrame, seed: int = 11, ties: S
         F.col("d.source").eqNullSafe(F.col("s.source"))
         & (F.col("d._band") == F.col("s._band")) & (F.col("d._group") == F.col("s._group"))
     )
-    up_to_here = Window.partitionBy(*group).orderBy("_order", "doc_id", *ties).rowsBetween(Window.unboundedPreceding, 0)
+    up_to_here = Window.partitionBy(*group).orderBy("_order", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed + 1)), F.lit(COPY))
     end = offset + F.col("_start") + F.sum("_expected").over(up_to_here)
     placed = docs.alias("d").join(starts.alias("s"), same_group).select("d.*", "s._start").withColumn("_end", end)
@@ -88,7 +88,7 @@ def copies_to_take(sized: DataFrame, targets: DataFrame, seed: int = 11, ties: S
 
 def _sizes(docs: DataFrame, *others: Column) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return stored(docs.select("doc_id", "source", size.alias("size"), *others), "document-sizes")
+    return stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_hash"), *others), "document-sizes")
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
@@ -107,14 +107,18 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document with ``copies`` of 1 or more once per copy.
 
-    Returns the columns of ``docs`` and ``copy`` (1, 2, ...), which makes the repeats distinct.
+    Returns the columns of ``docs`` and ``copy`` (1, 2, ...), which makes the repeats distinct;
+    if ``docs`` has a column of that name, the new one is ``copy_``, and so on.
     Documents with a null ``doc_id`` or one and the same are told apart by a row key.
     """
     keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents-to-mix")
-    sized = _sizes(keyed, F.col("_row"), F.xxhash64("text").alias("_text"))
-    copies = copies_to_take(sized, stored(source_targets(sized), "source-targets"), ties=["_text"])
+    sized = _sizes(keyed, F.col("_row"))
+    copies = copies_to_take(sized, stored(source_targets(sized), "source-targets"))
     taken = keyed.join(copies.filter(F.col("copies") > 0).select("_row", F.col("copies").alias("_copies")), "_row")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
+    name = "copy"
+    while name in docs.columns:
+        name += "_"
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias(name))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.llm.tables import stored
@@ -35,3 +35,14 @@ def numbered(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (),
     for i, c in enumerate(within):
         same &= F.col(c).eqNullSafe(F.col(f"_w{i}"))
     return placed.join(starts, same).select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(name))
+
+
+def first_of_each(rows: DataFrame, key: str, order: Sequence[Column | str], n: int, name: str, spread: int = 64) -> DataFrame:
+    """The first ``n`` rows of each ``key`` in the given order, with their ``name``: 1, 2, ...
+
+    A key may hold most rows. So each key's rows are first cut to ``n`` in ``spread`` groups, by a hash.
+    """
+    part = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)))
+    for window in (Window.partitionBy(key, "_part"), Window.partitionBy(key)):
+        part = part.withColumn(name, F.row_number().over(window.orderBy(*order))).filter(F.col(name) <= n)
+    return part.drop("_part")

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.llm.numbering import first_of_each
 from riskweave.llm.spelling import Speller, learn_spelling
 from riskweave.llm.tables import read_table, stored
 
@@ -106,8 +107,7 @@ def examples_of(docs: DataFrame, labels: DataFrame, most_per_label: int = 50_000
     id. Null ids, labels and texts teach nothing.
     """
     usable = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out()).select("doc_id", "toxic")
-    by_hash = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.withColumn("_n", F.row_number().over(by_hash)).filter(F.col("_n") <= most_per_label).drop("_n")
+    chosen = first_of_each(usable, "toxic", [F.xxhash64("doc_id"), "doc_id"], most_per_label, "_n").drop("_n")
     # At most twice ``most_per_label`` rows.
     return docs.filter(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 

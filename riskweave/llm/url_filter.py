@@ -95,23 +95,41 @@ def lexical_features(pages: DataFrame) -> DataFrame:
     })
 
 
-def _suffix_statistics(judged: DataFrame) -> dict[str, DataFrame]:
-    """Smoothed share of blocked URLs and log count per suffix and per domain, from all that rules decide."""
-    decided = judged.filter(F.col("rule_verdict").isNotNull()).select(
-        F.substring_index("host", ".", -2).alias("domain"), (F.col("rule_verdict") == "block").cast("long").alias("blocked")
-    )
-    domains = stored(decided.groupBy("domain").agg(F.sum("blocked").alias("blocked"), F.count(F.lit(1)).alias("n")), "url-domains")
-    suffixes = domains.groupBy(F.substring_index("domain", ".", -1).alias("suffix")).agg(F.sum("blocked").alias("blocked"), F.sum("n").alias("n"))
-    return {
-        key: table.select(key, ((F.col("blocked") + 1) / (F.col("n") + 2)).alias(f"{key}_block_share"), F.log1p("n").alias(f"{key}_count"))
-        for key, table in (("suffix", stored(suffixes, "url-suffixes")), ("domain", domains))
-    }
+def _is_example() -> Column:
+    """Half of the URLs may be examples; the other half tells what is known of their domains."""
+    return F.pmod(F.xxhash64(F.lit("example"), "url"), F.lit(2)) == 0
+
 
+def _suffix_statistics(judged: DataFrame) -> dict[str, DataFrame]:
+    """Number of different URLs that rules decide, and of blocked ones, per suffix and per domain.
 
-def _with_suffix_statistics(features: DataFrame, statistics: dict[str, DataFrame]) -> DataFrame:
+    ``n`` and ``blocked`` are half the numbers of all URLs, to match ``n_known`` and
+    ``blocked_known``, which leave out all URLs that may be examples.
+    """
+    decided = judged.filter(F.col("rule_verdict").isNotNull()).select(
+        "url", F.substring_index("host", ".", -2).alias("domain"), (F.col("rule_verdict") == "block").cast("long").alias("blocked")
+    ).distinct()
+    known = (~_is_example()).cast("long")
+    domains = stored(decided.groupBy("domain").agg(
+        (F.sum("blocked") / 2).alias("blocked"), (F.count(F.lit(1)) / 2).alias("n"),
+        F.sum(F.col("blocked") * known).alias("blocked_known"), F.sum(known).alias("n_known"),
+    ), "url-domains")
+    numbers = ("blocked", "n", "blocked_known", "n_known")
+    suffixes = domains.groupBy(F.substring_index("domain", ".", -1).alias("suffix")).agg(*[F.sum(c).alias(c) for c in numbers])
+    return {"suffix": stored(suffixes, "url-suffixes"), "domain": domains}
+
+
+def _with_suffix_statistics(features: DataFrame, statistics: dict[str, DataFrame], examples: bool = False) -> DataFrame:
+    """Add the smoothed share of blocked URLs and the log count of each suffix and domain.
+
+    An example's own verdict must not count, or else the share of a small domain would give it away.
+    """
+    end = "_known" if examples else ""
     for key, table in statistics.items():
-        features = features.join(table, key, "left")
-    return features.fillna({"suffix_block_share": 0.5, "suffix_count": 0.0, "domain_block_share": 0.5, "domain_count": 0.0})
+        n, blocked = F.coalesce("_n", F.lit(0)), F.coalesce("_blocked", F.lit(0))
+        features = features.join(table.select(key, F.col(f"n{end}").alias("_n"), F.col(f"blocked{end}").alias("_blocked")), key, "left")
+        features = features.withColumns({f"{key}_block_share": (blocked + 1) / (n + 2), f"{key}_count": F.log1p(n)}).drop("_n", "_blocked")
+    return features
 
 
 def fit(labelled: DataFrame, iterations: int, depth: int) -> PipelineModel:
@@ -130,7 +148,7 @@ def judge_urls(
     """Return ``page_id, host, path, rule, verdict, block_probability`` for every row of ``pages``.
 
     ``pages`` needs ``page_id`` and ``url``; other columns are ignored. The classifier learns
-    from at most ``examples_per_verdict`` rule-decided URLs per verdict, chosen by hash; the
+    from at most ``examples_per_verdict`` different rule-decided URLs per verdict, chosen by hash; the
     statistics of suffixes and domains among its features come from all of them. If the
     rules yield examples of one verdict only, that verdict holds for all other URLs; without
     any example they are allowed. ``block_probability`` is null where a rule decides. Repeated
@@ -141,7 +159,7 @@ def judge_urls(
     })
 
     def examples(verdict: str) -> DataFrame:
-        chosen = judged.filter(F.col("rule_verdict") == verdict).select("url", "host", "path")
+        chosen = judged.filter((F.col("rule_verdict") == verdict) & _is_example()).select("url", "host", "path").distinct()
         return chosen.orderBy(F.xxhash64("url"), "url").limit(examples_per_verdict)
 
     allowed = examples("allow").withColumn("label", F.lit(0.0))
@@ -153,7 +171,7 @@ def judge_urls(
         scored = judged.withColumn("block_probability", F.lit(only))
     else:
         statistics = _suffix_statistics(judged)
-        model = fit(_with_suffix_statistics(labelled, statistics), iterations, depth)
+        model = fit(_with_suffix_statistics(labelled, statistics, examples=True), iterations, depth)
         scored = model.transform(_with_suffix_statistics(lexical_features(judged), statistics))
         scored = scored.withColumn("block_probability", F.get(vector_to_array("probability"), F.lit(1)))
     by_method = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")

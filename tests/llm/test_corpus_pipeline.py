@@ -1,6 +1,7 @@
 """The corpus pipeline on whole tables, with missing values and repeated rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskweave.llm.tables import read_table, stored
@@ -36,3 +37,13 @@ def test_run_is_repeatable(spark, odd, stages):
     again = corpus_pipeline.run(spark, odd)
     key = lambda d: sorted((r.doc_id, r["copy"]) for r in d.select("doc_id", "copy").collect())
     assert key(again) == key(stages[-1])
+
+
+def test_clashing_column_names(spark, odd):
+    names = ["score", "lang_pred", "copy", "_0", "size", "credentials", "target", "n_words", "start"]
+    docs = read_table(spark, odd, "documents").limit(300)
+    wide = docs.select("*", *[F.lit(name).alias(name) for name in names])
+    for _, stage in corpus_pipeline.STAGES:
+        wide = stored(stage(spark, wide, odd), "pipeline-test")
+    assert wide.columns == [*docs.columns, *names, "copy_"]
+    assert 0 < wide.count() and all(wide.filter(F.col(name) != name).count() == 0 for name in names)

@@ -64,3 +64,13 @@ def test_masking_changes_credentials_only(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert credential_report(empty).count() == 0 and mask_credentials(empty).count() == 0
+
+
+def test_text_with_very_many_matches(spark):
+    # An invented list of checksums.
+    text = "\n".join(f"{i:040x}  file{i}" for i in range(40_000))
+    docs = documents(spark, [text])
+    (row,) = credential_report(docs).collect()
+    assert row.n_hex == 40_000 and row.spans.startswith("hex:0:40,hex:")
+    (masked,) = mask_credentials(docs).collect()
+    assert masked.text == re.sub("[0-9a-f]{40}", "[credential]", text)

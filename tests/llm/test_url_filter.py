@@ -60,3 +60,14 @@ def test_domains_outside_the_sample_count(spark):
     blocked = {r.page_id for r in rows if r.rule == "net/ba/"}
     unruled = [r for r in rows if r.rule is None]
     assert len(unruled) == 400 and sum((r.verdict == "block") == (r.page_id in blocked) for r in unruled) >= 380
+
+
+def test_one_page_per_domain(spark):
+    # Invented addresses: every page has a domain of its own, so only the URL's shape tells.
+    rules = [Rule("allow", "net/"), Rule("block", "com/")]
+    shape = F.when(F.col("id") % 2 == 0, F.lit("/read/story")).otherwise(F.format_string("/%d/%d/?a=%d&b=1", F.xxhash64("id") % 999, "id", "id"))
+    end = F.when(F.col("id") >= 2000, "org").when(F.col("id") % 2 == 0, "net").otherwise("com")
+    pages = spark.range(2600).select(F.col("id").alias("page_id"), F.concat(F.lit("http://d"), F.col("id"), F.lit("."), end, shape).alias("url"))
+    repeated = pages.unionAll(pages.filter("page_id = 1").crossJoin(spark.range(5000)).select("page_id", "url"))
+    rows = judge_urls(repeated, rules, examples_per_verdict=800).filter("rule is null").collect()
+    assert len(rows) == 600 and sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in rows) >= 540
