@@ -8,11 +8,10 @@ the next one from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskweave.llm.contamination import without_contaminated
 from riskweave.llm.credentials import mask_credentials
-from riskweave.llm.language import UNKNOWN, identify_languages, learn_from_documents
+from riskweave.llm.language import in_known_language, learn_from_documents
 from riskweave.llm.mixing import mixed_documents
 from riskweave.llm.near_copies import without_near_copies
 from riskweave.llm.tables import read_table, stored
@@ -20,8 +19,7 @@ from riskweave.llm.tables import read_table, stored
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents in no known language and fill in missing languages."""
-    named = identify_languages(docs, learn_from_documents(docs)).filter(F.col("lang_pred") != UNKNOWN)
-    return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return in_known_language(docs, learn_from_documents(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
