@@ -37,7 +37,7 @@ pr AS (
     CAST(CASE WHEN ip.DAYS_INSTALMENT IS NOT NULL
          THEN rank() OVER (PARTITION BY ip.SK_ID_CURR ORDER BY ip.DAYS_INSTALMENT DESC NULLS LAST) END AS INTEGER) AS ROW_NUM
   FROM ip JOIN tot t ON ip.SK_ID_CURR = t.SK_ID_CURR AND ip.SK_ID_PREV = t.SK_ID_PREV
-                    AND ip.NUM_INSTALMENT_NUMBER = t.NUM_INSTALMENT_NUMBER
+                    AND ip.NUM_INSTALMENT_NUMBER IS NOT DISTINCT FROM t.NUM_INSTALMENT_NUMBER
 ),
 loans AS (
   SELECT SK_ID_PREV,

@@ -47,9 +47,12 @@ PAYMENT_ROW_COLUMNS = (
 
 
 def payment_values(payments: DataFrame) -> DataFrame:
-    """Every payment row of a numbered instalment (repeats kept) with its derived values."""
+    """Every payment row (repeats kept) with its derived values.
+
+    Rows of a loan without an instalment number count as one instalment.
+    """
     instalment = Window.partitionBy(*INSTALMENT_KEYS)
-    rows = payments.filter(F.col("NUM_INSTALMENT_NUMBER").isNotNull()).withColumns(
+    rows = payments.withColumns(
         {
             "_cnt": F.count("AMT_INSTALMENT").over(instalment),
             "_paid": F.coalesce(F.sum("AMT_PAYMENT").over(instalment), F.lit(0.0)),
