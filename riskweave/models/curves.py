@@ -7,29 +7,27 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.models import gbt
-from riskweave.models.trees import Forest, round_margins
+from riskweave.models.binning import as_matrix, with_codes
+from riskweave.models.gbt import Model
+from riskweave.models.trees import round_margins
 from riskweave.operators import metrics
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def round_scores(spark: SparkSession, model, forest: Forest, rows: DataFrame, split_col: str = "split") -> DataFrame:
+def round_scores(model: Model, rows: DataFrame, split_col: str = "split") -> DataFrame:
     """(split, round, TARGET, margin) for every row and every prefix of the ensemble."""
-    vec = gbt.preprocess(model, rows).select(split_col, "TARGET", vector_to_array(gbt.FEATURES_COL).alias("_x"))
-    shared = spark.sparkContext.broadcast(forest.as_dict())
+    coded = with_codes(rows, model.bins, "_x").select(split_col, "TARGET", "_x")
+    forest = model.forest
 
     def per_batch(batches):
-        f = Forest(**shared.value)
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.stack(pdf["_x"].to_numpy())
-            m = round_margins(f, x)
+            m = round_margins(forest, as_matrix(pdf["_x"]))
             n, t = m.shape
             yield pd.DataFrame(
                 {
@@ -40,12 +38,12 @@ def round_scores(spark: SparkSession, model, forest: Forest, rows: DataFrame, sp
                 }
             )
 
-    return vec.mapInPandas(per_batch, f"{split_col} string, TARGET bigint, round int, margin double")
+    return coded.mapInPandas(per_batch, f"{split_col} string, TARGET bigint, round int, margin double")
 
 
-def learning_curve_table(spark, model, forest, rows: DataFrame, split_col: str = "split") -> DataFrame:
+def learning_curve_table(model: Model, rows: DataFrame, split_col: str = "split") -> DataFrame:
     """ROC-AUC per (round, split) of the model cut after its first ``round`` trees."""
-    scores = round_scores(spark, model, forest, rows, split_col)
+    scores = round_scores(model, rows, split_col)
     res = metrics.auc_and_ap(metrics.score_steps(scores, ["round", split_col], "margin", "TARGET"), ["round", split_col])
     return res.select("round", split_col, F.col("roc_auc").alias("auc"))
 

@@ -23,7 +23,7 @@ from riskweave.plans.feature_table import source_fingerprint
 from riskweave.session import materialize, output_root, path_exists, run_key
 from riskweave.sources.reader import load_sources
 
-DRIFT = gbt.Settings(n_trees=100, learning_rate=0.1, max_depth=4, min_leaf=1857, feature_fraction=1.0)
+DRIFT = gbt.Settings(n_trees=100, learning_rate=0.1, leaves=16, feature_fraction=1.0)
 
 
 def origin_rows(spark: SparkSession, source_dir: str) -> tuple[DataFrame, list[str]]:

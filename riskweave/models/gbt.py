@@ -1,55 +1,61 @@
-"""The default-model learner: a Spark ML pipeline ending in MLlib's gradient-boosted trees.
-
-Settings mirror the tuned model (250 trees, learning rate 0.05, at most 27 leaves, half the
-features per split, minimum leaf size 1857 rows on the full data set). MLlib grows trees level
-by level, so the leaf cap becomes a depth: depth 4 (at most 16 leaves) stays within 27 leaves,
-while depth 5 would allow 32. MLlib's GBT
-rejects missing values, so inside the pipeline a missing numeric value becomes a sentinel
-below every real value (the trees can isolate it with one split) and a missing category
-gets its own index. Category indices are used as ordered numbers, so every split is a
-threshold and the trees stay easy to read back for gains, margins and attributions.
+"""The default-model learner: gradient-boosted trees on binned features.
+
+Settings are those of the tuned model: 250 trees, learning rate 0.05, at most 27 leaves, half the
+features per tree, and a minimum leaf size of 1857 rows on the full data set. Missing values need
+no filling: each split learns their side.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MISSING = -1.0e15
+from riskweave.models.binning import Bins, as_matrix, learn_bins, with_codes
+from riskweave.models.boosting import grow
+from riskweave.models.trees import Forest, forest_of, probabilities
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Training rows of the data set the leaf size was tuned on (80% of 307,511 applications).
 REFERENCE_TRAIN_ROWS = 246_009
-FEATURES_COL = "_features"
 
 
 @dataclass(frozen=True)
 class Settings:
     n_trees: int = 250
     learning_rate: float = 0.05
-    max_depth: int = 4
+    leaves: int = 27
+    max_depth: int = 8
     min_leaf: int = 1857
     scale_min_leaf: bool = True
     feature_fraction: float = 0.5
     subsample: float = 1.0
-    max_bins: int = 64
+    max_bins: int = 63
     balance_classes: bool = False
-    min_info_gain: float = 0.0
+    l1: float = 0.0
+    l2: float = 0.0
+    #: Stop after so many trees without a higher ROC-AUC on the rows held back; 0 for never.
+    patience: int = 0
     seed: int = 42
-    #: At most so many tasks per boosting level; None keeps the partitions of the training table.
-    partitions: int | None = None
 
     def with_(self, **kw) -> "Settings":
         return replace(self, **kw)
 
 
 DEFAULT = Settings()
-SELECTION = Settings(n_trees=487, max_depth=4, min_leaf=1653, feature_fraction=1.0)
-TUNED = Settings(n_trees=540, min_leaf=1857, feature_fraction=0.5)
+SELECTION = Settings(n_trees=487, leaves=20, min_leaf=1653, feature_fraction=1.0, max_bins=31)
+TUNED = Settings(n_trees=540)
+
+
+@dataclass
+class Model:
+    bins: Bins
+    forest: Forest
 
 
 def leaf_size(settings: Settings, n_rows: int) -> int:
@@ -59,87 +65,42 @@ def leaf_size(settings: Settings, n_rows: int) -> int:
     return max(1, min(settings.min_leaf, scaled))
 
 
-def _q(name: str) -> str:
-    return f"`{name}`"
-
-
-def build_pipeline(features, categorical, settings: Settings, n_rows: int, label: str = "TARGET", weight_col=None) -> Pipeline:
-    categorical = [c for c in features if c in set(categorical)]
-    numeric_fill = ", ".join(
-        f"coalesce(CAST({_q(c)} AS DOUBLE), {MISSING}) AS {_q('_n_' + c)}" for c in features if c not in categorical
-    )
-    select = ", ".join(([numeric_fill] if numeric_fill else []) + [f"CAST({_q(label)} AS DOUBLE) AS _label"])
-    fill = SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__")
-    stages = [fill]
-    if categorical:
-        stages.append(
-            StringIndexer(
-                inputCols=categorical,
-                outputCols=[f"_i_{c}" for c in categorical],
-                handleInvalid="keep",
-                stringOrderType="frequencyDesc",
-            )
-        )
-        # Re-project the indices as plain numbers (no nominal metadata): threshold splits.
-        plain = ", ".join(f"CAST({_q('_i_' + c)} AS DOUBLE) AS {_q('_c_' + c)}" for c in categorical)
-        stages.append(SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"))
-    inputs = [f"_c_{c}" if c in categorical else f"_n_{c}" for c in features]
-    stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES_COL))
-    gbt = GBTClassifier(
-        labelCol="_label",
-        featuresCol=FEATURES_COL,
-        maxIter=settings.n_trees,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=leaf_size(settings, n_rows),
-        featureSubsetStrategy=str(settings.feature_fraction) if settings.feature_fraction < 1 else "all",
-        subsamplingRate=settings.subsample,
-        maxBins=settings.max_bins,
-        minInfoGain=settings.min_info_gain,
-        seed=settings.seed,
-    )
-    if weight_col:
-        gbt.setWeightCol(weight_col)
-    stages.append(gbt)
-    return Pipeline(stages=stages)
-
-
-def with_class_weight(df: DataFrame, label: str = "TARGET", col: str = "_weight") -> DataFrame:
-    """Weight positives by negatives / positives (the class-balancing option)."""
-    counts = df.groupBy().agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) != 1).alias("n")).first()
-    ratio = (counts["n"] / counts["p"]) if counts["p"] else 1.0
-    return df.withColumn(col, F.when(F.col(label) == 1, F.lit(float(ratio))).otherwise(F.lit(1.0)))
-
-
-def fit(train: DataFrame, features, categorical, settings: Settings = DEFAULT, label: str = "TARGET") -> PipelineModel:
-    n_rows = train.count()
-    if settings.partitions:
-        train = train.coalesce(settings.partitions)
-    weight = None
-    if settings.balance_classes:
-        train = with_class_weight(train, label)
-        weight = "_weight"
-    return build_pipeline(features, categorical, settings, n_rows, label, weight).fit(train)
-
-
-def predict(model: PipelineModel, df: DataFrame, keep=("SK_ID_CURR", "TARGET", "SAMPLE"), out: str = "PD") -> DataFrame:
-    """Rows of ``df`` with the model's probability of the positive class."""
-    if "TARGET" not in df.columns:
-        df = df.withColumn("TARGET", F.lit(None).cast("bigint"))
-    cols = [c for c in keep if c in df.columns]
-    scored = model.transform(df)
-    return scored.select(*cols, vector_to_array("probability")[1].alias(out))
+def fit_codes(rows: DataFrame, columns: list[int], settings: Settings, label: str = "TARGET", held_back=None) -> Forest:
+    """Fit on the ``columns`` of the codes in ``x``.
+
+    ``held_back`` marks rows that decide when to stop and aren't learned from.
+    """
+    fitted = F.lit(True) if held_back is None else ~held_back
+    positive, n = rows.filter(fitted).agg(F.count_if(F.col(label) == 1), F.count(F.lit(1))).first()
+    ratio = (n - positive) / positive if settings.balance_classes and positive else 1.0
+    weight = F.when(~fitted, 0.0).when(F.col(label) == 1, float(ratio)).otherwise(1.0)
+    weighed = rows.select("x", F.col(label).cast("double").alias("y"), weight.alias("w"))
+    return forest_of(grow(weighed, n, columns, settings, leaf_size(settings, n)))
 
 
-def gbt_stage(model: PipelineModel):
-    return model.stages[-1]
+def fit(train: DataFrame, features, categorical, settings: Settings = DEFAULT, label: str = "TARGET") -> Model:
+    bins = learn_bins(train, list(features), list(categorical), settings.max_bins)
+    return Model(bins, fit_codes(with_codes(train, bins), list(range(len(bins.features))), settings, label))
 
 
-def preprocess(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Apply every stage but the trees: rows with the assembled feature vector."""
+def predict(model: Model, df: DataFrame, keep=("SK_ID_CURR", "TARGET", "SAMPLE"), out: str = "PD") -> DataFrame:
+    """Rows of ``df`` with the model's probability of the positive class."""
+    @F.pandas_udf("double")
+    def score(values: pd.DataFrame) -> pd.Series:
+        return pd.Series(probabilities(model.forest, model.bins.codes(values)))
+
     if "TARGET" not in df.columns:
         df = df.withColumn("TARGET", F.lit(None).cast("bigint"))
-    out = df
-    for stage in model.stages[:-1]:
-        out = stage.transform(out)
-    return out
+    return df.select(*[c for c in keep if c in df.columns], score(model.bins.inputs()).alias(out))
+
+
+def score_codes(rows: DataFrame, forests: dict, chosen, out: str = "score") -> DataFrame:
+    """Add the probability that one of several models gives to the codes in ``x``; ``chosen`` is its key."""
+    @F.pandas_udf("double")
+    def score(codes: pd.Series, keys: pd.Series) -> pd.Series:
+        result = pd.Series(0.0, index=codes.index)
+        for key, part in codes.groupby(keys):
+            result.loc[part.index] = probabilities(forests[key], as_matrix(part))
+        return result
+
+    return rows.withColumn(out, score("x", chosen))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from riskweave.models.design import SHORT_LIST, design_matrix as design_rows, te
 from riskweave.models.store import check_features, load_model, stored_features, update_metadata
 from riskweave.operators import metrics
 from riskweave.plans import evaluation as ev
-from riskweave.session import output_root, run_key
+from riskweave.session import output_root, path_exists, run_key, stored_once
 from riskweave.sources.reader import load_sources
 
 EXPORT_DATASETS = ("oof", "oos", "test")
@@ -48,9 +50,7 @@ def score_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
     test = test_matrix(spark, source_dir, SHORT_LIST)
     check_features(test, features)
     scored = gbt.predict(model, test.select("SK_ID_CURR", *features), keep=("SK_ID_CURR",))
-    out = f"{output_root(spark)}/scored_test/{run_key(path)}"
-    scored.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return stored_once(f"{output_root(spark)}/scored_test/{run_key(path)}", scored)
 
 
 def cross_validated_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,8 +74,7 @@ def test_submission(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fold-mean default probability of every test applicant, written as a headed CSV."""
     sub = _split_scores(spark, source_dir, "test").select("SK_ID_CURR", F.col("score").alias("TARGET"))
     out = f"{output_root(spark)}/submission/{run_key(stages.cv_dir(spark, source_dir))}"
-    sub.write.mode("overwrite").option("header", True).csv(out)
-    return spark.read.option("header", True).schema("SK_ID_CURR bigint, TARGET double").csv(out)
+    return stored_once(out, sub, "csv")
 
 
 def export_predictions(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
@@ -86,8 +85,7 @@ def export_predictions(spark: SparkSession, source_dir: str, dataset: str) -> Da
         "SK_ID_CURR", F.lit(dataset).alias("dataset"), F.col("score").alias("predictions")
     )
     out = f"{output_root(spark)}/predictions/{run_key(stages.cv_dir(spark, source_dir))}/{dataset}"
-    rows.write.mode("overwrite").option("header", True).csv(out)
-    return spark.read.option("header", True).schema("SK_ID_CURR bigint, dataset string, predictions double").csv(out)
+    return stored_once(out, rows, "csv")
 
 
 def prediction_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,18 +220,13 @@ def _tuned_fit_dir(spark, source_dir, settings) -> str:
 def learning_curve(spark: SparkSession, source_dir: str, settings=gbt.TUNED) -> DataFrame:
     """Train (TRAIN rows) and valid (OOS rows) ROC-AUC after each boosting round."""
     from riskweave.models.curves import learning_curve_table
-    from riskweave.models.store import gbt_path
-    from riskweave.models.trees import read_forest
 
     path = stages.default_model(spark, source_dir, settings)
     model, _ = load_model(spark, path)
-    forest = read_forest(spark, gbt_path(spark, path))
     rows = design_rows(spark, source_dir).filter(F.col("SAMPLE").isin("TRAIN", "OOS")).withColumn(
         "split", F.when(F.col("SAMPLE") == "TRAIN", F.lit("train")).otherwise(F.lit("valid"))
     )
-    out = f"{output_root(spark)}/learning_curve/{run_key(path)}"
-    learning_curve_table(spark, model, forest, rows).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return stored_once(f"{output_root(spark)}/learning_curve/{run_key(path)}", learning_curve_table(model, rows))
 
 
 def early_stopping(spark: SparkSession, source_dir: str, patience: int = 30) -> DataFrame:
@@ -246,16 +239,11 @@ def early_stopping(spark: SparkSession, source_dir: str, patience: int = 30) ->
 def shap_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per TRAIN/OOS applicant and feature: TreeSHAP value of the default model's log-odds."""
     from riskweave.models.attribution import shap_long
-    from riskweave.models.store import gbt_path
-    from riskweave.models.trees import read_forest
 
     path = stages.default_model(spark, source_dir)
-    model, meta = load_model(spark, path)
-    forest = read_forest(spark, gbt_path(spark, path))
+    model, _ = load_model(spark, path)
     rows = design_rows(spark, source_dir).filter(F.col("SAMPLE").isin("TRAIN", "OOS"))
-    out = f"{output_root(spark)}/shap/{run_key(path)}"
-    shap_long(spark, model, forest, rows, stored_features(meta)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return stored_once(f"{output_root(spark)}/shap/{run_key(path)}", shap_long(model, rows))
 
 
 def shap_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,19 +255,19 @@ def shap_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----- selection, curves over settings, tuning
 
 
-def _workbench(spark, source_dir, features):
+def _workbench(spark, source_dir, features, max_bins: int = gbt.DEFAULT.max_bins, n_folds: int = 5):
     from riskweave.models.selection import Workbench
 
     dm = design_rows(spark, source_dir, features)
-    return Workbench(spark, dm.filter(F.col("SAMPLE") == "TRAIN"), dm.filter(F.col("SAMPLE") == "OOS"))
-
+    return Workbench(spark, dm.filter(F.col("SAMPLE") == "TRAIN"), dm.filter(F.col("SAMPLE") == "OOS"), k=n_folds, max_bins=max_bins)
 
-def _history_frame(spark, rows, name, source_dir) -> DataFrame:
-    from riskweave.models.selection import HISTORY_SCHEMA
 
-    out = f"{output_root(spark)}/selection/{name}/{run_key(source_dir)}"
-    spark.createDataFrame(rows, HISTORY_SCHEMA).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def _kept(spark, source_dir, name: str, parts: list, make, schema: str) -> DataFrame:
+    """The table that ``make`` returns rows for, made once for the same data and ``parts`` (settings)."""
+    path = f"{output_root(spark)}/{name}/{stages.stage_key(spark, source_dir, *parts)}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame(make(), schema).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def candidate_features(spark, source_dir) -> list[str]:
@@ -290,23 +278,39 @@ def candidate_features(spark, source_dir) -> list[str]:
 
 
 def gain_feature_selection(spark: SparkSession, source_dir: str, min_features: int = 50) -> DataFrame:
-    """Backward elimination by split gain over every feature-table column."""
-    from riskweave.models.selection import gain_elimination
+    """Backward elimination by split gain over every feature-table column; the history is stored."""
+    from riskweave.models.selection import HISTORY_SCHEMA, gain_elimination
 
-    features = candidate_features(spark, source_dir)
-    history = gain_elimination(_workbench(spark, source_dir, features), features, gbt.SELECTION, min_features)
-    return _history_frame(spark, history, "gain", source_dir)
+    def rounds():
+        features = candidate_features(spark, source_dir)
+        return gain_elimination(_workbench(spark, source_dir, features, gbt.SELECTION.max_bins), features, gbt.SELECTION, min_features)
+
+    return _kept(spark, source_dir, "selection/gain", [asdict(gbt.SELECTION), min_features], rounds, HISTORY_SCHEMA)
 
 
 def permutation_feature_selection(spark: SparkSession, source_dir: str, start=None, min_features: int = 20) -> DataFrame:
     """Backward elimination by permutation importance, from the last gain-selection round."""
-    from riskweave.models.selection import permutation_elimination
+    from riskweave.models.selection import HISTORY_SCHEMA, permutation_elimination
 
     if start is None:
         last = gain_feature_selection(spark, source_dir).orderBy(F.desc("round")).first()
         start = list(last["features"])
-    history = permutation_elimination(_workbench(spark, source_dir, start), start, gbt.SELECTION, min_features)
-    return _history_frame(spark, history, "permutation", source_dir)
+
+    def rounds():
+        return permutation_elimination(_workbench(spark, source_dir, start, gbt.SELECTION.max_bins), start, gbt.SELECTION, min_features)
+
+    return _kept(spark, source_dir, "selection/permutation", [asdict(gbt.SELECTION), min_features, list(start)], rounds, HISTORY_SCHEMA)
+
+
+def selected_feature_list(spark: SparkSession, source_dir: str, size: int = 99, history: DataFrame | None = None) -> DataFrame:
+    """The features of one stored selection round, one per row, ready to train on.
+
+    The round has the most features among those with at most ``size``, or else the fewest of all.
+    """
+    history = gain_feature_selection(spark, source_dir) if history is None else history
+    fits = F.col("n_features") <= size
+    chosen = history.orderBy(F.desc(fits), F.when(fits, -F.col("n_features")).otherwise(F.col("n_features")), "round").limit(1)
+    return chosen.select("round", "n_features", "cv_score", "oos_score", F.explode("features").alias("feature"))
 
 
 def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,19 +322,25 @@ def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validation_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean train and validation ROC-AUC over five folds for seven row-subsampling rates."""
-    from riskweave.models.selection import validation_curve_rows
+    from riskweave.models.selection import SUBSAMPLE_RATES, validation_curve_rows
 
-    rows = validation_curve_rows(_workbench(spark, source_dir, SHORT_LIST), SHORT_LIST, gbt.TUNED)
-    out = f"{output_root(spark)}/validation_curve/{run_key(source_dir)}"
-    spark.createDataFrame(rows, "subsample double, train_auc double, valid_auc double").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    def rows():
+        return validation_curve_rows(_workbench(spark, source_dir, SHORT_LIST), SHORT_LIST, gbt.TUNED)
 
+    parts = [asdict(gbt.TUNED), list(SUBSAMPLE_RATES), list(SHORT_LIST)]
+    return _kept(spark, source_dir, "validation_curve", parts, rows, "subsample double, train_auc double, valid_auc double")
 
-def hyperparameter_search(spark: SparkSession, source_dir: str, n_trials: int = 200, seed: int = 42) -> DataFrame:
-    """Seeded random search of seven settings, each trial scored by early-stopped 5-fold AUC."""
+
+def hyperparameter_search_budget(spark: SparkSession, source_dir: str, n_trials: int = 200, n_folds: int = 5, seed: int = 42) -> DataFrame:
+    """Search seven learner settings; each trial is scored by early-stopped cross-validation."""
     from riskweave.models.selection import run_trials
 
-    return run_trials(_workbench(spark, source_dir, SHORT_LIST), SHORT_LIST, n_trials, seed)
+    return run_trials(_workbench(spark, source_dir, SHORT_LIST, n_folds=n_folds), SHORT_LIST, n_trials, seed)
+
+
+def hyperparameter_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole search of 200 trials over five folds, without the scores of the single folds."""
+    return hyperparameter_search_budget(spark, source_dir).drop("fold_auc")
 
 
 def model_evaluation_report(spark: SparkSession, source_dir: str) -> DataFrame:

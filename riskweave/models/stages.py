@@ -15,22 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.models import gbt
+from riskweave.models.binning import learn_bins, with_codes
 from riskweave.models.design import SHORT_LIST, categorical_features, design_matrix, test_matrix
-from riskweave.models.store import gbt_path, load_model, metadata_frame, save_model
-from riskweave.models.trees import feature_gains, read_forest
+from riskweave.models.store import load_model, metadata_frame, save_model
+from riskweave.models.trees import feature_gains
 from riskweave.operators.folds import stratified_folds
-from riskweave.plans.feature_table import source_fingerprint
+from riskweave.plans.feature_table import TABLES_VERSION, source_fingerprint
 from riskweave.session import materialize, output_root, path_exists, run_key
 
-STAGE_VERSION = 1
+STAGE_VERSION = 2
 
 
-def _key(spark, source_dir, *parts) -> str:
-    return run_key(STAGE_VERSION, source_dir, source_fingerprint(spark, source_dir), *parts)
+def stage_key(spark, source_dir, *parts) -> str:
+    return run_key(STAGE_VERSION, TABLES_VERSION, source_dir, source_fingerprint(spark, source_dir), *parts)
 
 
 def default_model_dir(spark, source_dir, settings=gbt.DEFAULT, features=SHORT_LIST) -> str:
-    return f"{output_root(spark)}/models/default/{_key(spark, source_dir, asdict(settings), list(features))}"
+    return f"{output_root(spark)}/models/default/{stage_key(spark, source_dir, asdict(settings), list(features))}"
 
 
 def default_model(
@@ -43,9 +44,9 @@ def default_model(
         return path
     dm = materialize(design_matrix(spark, source_dir, features))
     train = dm.filter(F.col("SAMPLE") == "TRAIN")
-    model = gbt.fit(train, list(features), categorical_features(dm, features), settings)
+    model = gbt.fit(train, features, categorical_features(dm, features), settings)
     meta = metadata_frame(spark, features, train.count(), creator, cv_score, lb_score)
-    save_model(model, meta, path)
+    save_model(spark, model, meta, path)
     gbt.predict(model, dm).write.mode("overwrite").parquet(f"{path}/scored")
     return path
 
@@ -56,7 +57,7 @@ def default_scores(spark: SparkSession, source_dir: str, settings=gbt.DEFAULT, f
 
 
 def cv_dir(spark, source_dir, settings=gbt.DEFAULT, features=SHORT_LIST, k=5, seed=42) -> str:
-    return f"{output_root(spark)}/cv/{_key(spark, source_dir, asdict(settings), list(features), k, seed)}"
+    return f"{output_root(spark)}/cv/{stage_key(spark, source_dir, asdict(settings), list(features), k, seed)}"
 
 
 def cross_validation(
@@ -67,43 +68,31 @@ def cross_validation(
 
     Predictions are a long table (SK_ID_CURR, fold, part, TARGET, score) where part is
     'train' (the fold model's own training rows), 'valid' (its held-out fold), 'oos' or
-    'test'. The fold fits run concurrently, each as its own chain of Spark jobs.
+    'test'. All fits share one stored table of coded features and run side by side.
     """
     path = cv_dir(spark, source_dir, settings, features, k, seed)
     if path_exists(spark, f"{path}/predictions/_SUCCESS") and path_exists(spark, f"{path}/gains/_SUCCESS"):
         return path
     features = list(features)
     dm = design_matrix(spark, source_dir, features)
-    cats = categorical_features(dm, features)
-    folds = stratified_folds(dm.filter(F.col("SAMPLE") == "TRAIN").select("SK_ID_CURR", "TARGET"), "SK_ID_CURR", "TARGET", k, seed)
-    train = materialize(dm.filter(F.col("SAMPLE") == "TRAIN").join(folds.select("SK_ID_CURR", "fold"), "SK_ID_CURR"))
-    oos = materialize(dm.filter(F.col("SAMPLE") == "OOS"))
-    test = materialize(test_matrix(spark, source_dir, features))
-
-    def run_fold(f: int):
-        model = gbt.fit(train.filter(F.col("fold") != f), features, cats, settings)
-        model.write().overwrite().save(f"{path}/fold_models/{f}/model")
-        parts = [
-            ("train", train.filter(F.col("fold") != f)),
-            ("valid", train.filter(F.col("fold") == f)),
-            ("oos", oos),
-            ("test", test),
-        ]
-        preds = None
-        for name, rows in parts:
-            p = gbt.predict(model, rows, keep=("SK_ID_CURR", "TARGET"), out="score").select(
-                "SK_ID_CURR", F.lit(f).alias("fold"), F.lit(name).alias("part"), "TARGET", "score"
-            )
-            preds = p if preds is None else preds.unionByName(p)
-        preds.write.mode("overwrite").parquet(f"{path}/fold_predictions/{f}")
-        forest = read_forest(spark, gbt_path(spark, f"{path}/fold_models/{f}"))
-        gains = feature_gains(forest, len(features))
-        return [(f, name, float(g)) for name, g in zip(features, gains)]
+    train = dm.filter(F.col("SAMPLE") == "TRAIN")
+    folds = stratified_folds(train.select("SK_ID_CURR", "TARGET"), "SK_ID_CURR", "TARGET", k, seed)
+    bins = learn_bins(train, features, categorical_features(dm, features), settings.max_bins)
+    known = dm.filter(F.col("SAMPLE").isin("TRAIN", "OOS")).join(folds.select("SK_ID_CURR", F.col("fold").alias("own_fold")), "SK_ID_CURR", "left")
+    rows = known.unionByName(test_matrix(spark, source_dir, features), allowMissingColumns=True)
+    coded = materialize(with_codes(rows, bins).select("SK_ID_CURR", "TARGET", "SAMPLE", "own_fold", "x"))
+
+    def fit(f: int):
+        return gbt.fit_codes(coded.filter(F.col("own_fold") != f), list(range(len(features))), settings)
 
     with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
-        gain_rows = [row for rows in pool.map(run_fold, range(k)) for row in rows]
-    spark.read.parquet(*[f"{path}/fold_predictions/{f}" for f in range(k)]).write.mode("overwrite").parquet(f"{path}/predictions")
-    spark.createDataFrame(gain_rows, "fold int, feature string, gain double").write.mode("overwrite").parquet(f"{path}/gains")
+        forests = dict(enumerate(pool.map(fit, range(k))))
+    part = F.when(F.col("own_fold") == F.col("fold"), "valid").when(F.col("own_fold").isNotNull(), "train").when(F.col("SAMPLE") == "OOS", "oos").otherwise("test")
+    every_fold = coded.withColumn("fold", F.explode(F.array(*[F.lit(f) for f in range(k)]))).withColumn("part", part)
+    scored = gbt.score_codes(every_fold, forests, "fold").select("SK_ID_CURR", "fold", "part", "TARGET", "score")
+    scored.write.mode("overwrite").parquet(f"{path}/predictions")
+    gains = [(f, name, float(gain)) for f, forest in forests.items() for name, gain in zip(features, feature_gains(forest, len(features)))]
+    spark.createDataFrame(gains, "fold int, feature string, gain double").write.mode("overwrite").parquet(f"{path}/gains")
     return path
 
 

@@ -1,11 +1,7 @@
-"""Read a fitted GBT back as arrays: per-tree margins, raw split gains and TreeSHAP tables.
+"""Fitted trees as arrays: margins per boosting round, split gains and TreeSHAP tables.
 
-The node table comes from the saved model's ``data`` Parquet (one row per node, preorder
-ids). Its size is bounded by the model (trees x 2^(depth+1)), never by the data, so it is
-collected once and shipped to tasks as a broadcast.
-
-MLlib's GBT predicts ``p = sigmoid(2 F)`` with ``F = sum_t w_t tree_t(x)``, so the log-odds
-margin is ``2 F``; every margin and attribution here is on that log-odds scale.
+Their size is bounded by the model (trees x leaves), never by the data, so they are shipped to
+tasks as a broadcast. Rows are matrices of feature codes (see ``binning``), margins are log-odds.
 
 Attributions are path-dependent TreeSHAP values (Lundberg, Erion and Lee, 2018). For one
 leaf, the game over the distinct features ``U`` on its path is
@@ -20,185 +16,165 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
-from itertools import combinations
 from math import factorial
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass
 class Forest:
-    feature: np.ndarray    # (trees, nodes) split feature index, -1 for a leaf
-    threshold: np.ndarray  # (trees, nodes) go left when x <= threshold
-    left: np.ndarray       # (trees, nodes) child ids, -1 for a leaf
+    """Arrays of shape (trees, nodes); node 0 is the root. ``base`` is the margin before any tree."""
+
+    feature: np.ndarray    # split feature index, -1 for a leaf
+    threshold: np.ndarray  # codes up to it go left
+    missing_left: np.ndarray
+    left: np.ndarray       # child ids, -1 for a leaf
     right: np.ndarray
-    value: np.ndarray      # (trees, nodes) node prediction
-    count: np.ndarray      # (trees, nodes) training rows reaching the node
-    gain: np.ndarray       # (trees, nodes) impurity decrease of the split, -1 for a leaf
-    weight: np.ndarray     # (trees,) tree weights
-    max_depth: int
+    value: np.ndarray      # margin that a row in the node gets from the tree
+    count: np.ndarray      # training rows reaching the node
+    gain: np.ndarray       # loss decrease of the split, -1 for a leaf
+    base: float
 
     @property
     def n_trees(self) -> int:
-        return len(self.weight)
-
-    def as_dict(self) -> dict:
-        """Plain arrays, for broadcasting with ordinary pickling."""
-        return {k: getattr(self, k) for k in self.__dataclass_fields__}
-
-
-def read_forest(spark: SparkSession, gbt_path: str) -> Forest:
-    nodes = spark.read.parquet(f"{gbt_path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.gain",
-        "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        "nodeData.split.leftCategoriesOrThreshold",
-    ).collect()
-    meta = spark.read.parquet(f"{gbt_path}/treesMetadata").collect()
-    weights = {r[0]: float(r[2]) for r in meta}
-    n_trees = len(weights)
-    width = max(r["id"] for r in nodes) + 1
-    shape = (n_trees, width)
-    f = np.full(shape, -1, np.int32)
-    thr = np.zeros(shape)
-    left = np.full(shape, -1, np.int32)
-    right = np.full(shape, -1, np.int32)
-    val = np.zeros(shape)
-    cnt = np.zeros(shape)
-    gain = np.full(shape, -1.0)
-    for r in nodes:
-        t, i = r["treeID"], r["id"]
-        val[t, i], cnt[t, i], gain[t, i] = r["prediction"], r["rawCount"], r["gain"]
-        left[t, i], right[t, i] = r["leftChild"], r["rightChild"]
-        if r["leftChild"] >= 0:
-            f[t, i] = r["featureIndex"]
-            thr[t, i] = r["leftCategoriesOrThreshold"][0]
-    depth = _max_depth(left, right)
-    return Forest(f, thr, left, right, val, cnt, gain, np.array([weights[t] for t in range(n_trees)]), depth)
-
-
-def _max_depth(left, right) -> int:
-    best = 0
-    for t in range(left.shape[0]):
-        stack = [(0, 0)]
-        while stack:
-            i, d = stack.pop()
-            if left[t, i] < 0:
-                best = max(best, d)
-            else:
-                stack += [(left[t, i], d + 1), (right[t, i], d + 1)]
-    return best
+        return len(self.feature)
+
+    def first(self, n_trees: int) -> Forest:
+        """The model cut after its first trees."""
+        arrays = {k: v if k == "base" else v[:n_trees] for k, v in vars(self).items()}
+        return Forest(**arrays)
+
+
+NODE_COLUMNS = ("feature", "threshold", "missing_left", "left", "right", "value", "count", "gain")
+
 
+def forest_of(nodes: pd.DataFrame) -> Forest:
+    """Arrange a table with one row per node."""
+    tree, node = nodes["tree"].to_numpy(), nodes["node"].to_numpy()
+    arrays = {}
+    for name in NODE_COLUMNS:
+        values = nodes[name].to_numpy()
+        arrays[name] = np.full((tree.max() + 1, node.max() + 1), -1 if name in ("feature", "left", "right") else 0, dtype=values.dtype)
+        arrays[name][tree, node] = values
+    return Forest(**arrays, base=float(nodes["base"].iloc[0]))
 
-def leaf_values(forest: Forest, x: np.ndarray) -> np.ndarray:
-    """(rows, trees) value of the leaf each row reaches in each tree."""
-    n = x.shape[0]
+
+def nodes_of(forest: Forest) -> pd.DataFrame:
+    """Undo ``forest_of``; nodes beyond a tree's own are left out."""
+    used = np.zeros(forest.feature.shape, dtype=bool)
+    used[:, 0] = True
+    tree, node = np.nonzero(forest.left >= 0)
+    used[tree, forest.left[tree, node]] = used[tree, forest.right[tree, node]] = True
+    tree, node = np.nonzero(used)
+    table = {"tree": tree.astype(np.int32), "node": node.astype(np.int32)}
+    return pd.DataFrame({**table, **{name: getattr(forest, name)[tree, node] for name in NODE_COLUMNS}, "base": forest.base})
+
+
+def leaf_values(forest: Forest, codes: np.ndarray, trees=None) -> np.ndarray:
+    """(rows, trees) margin that each row gets from each tree, or from the given ``trees``."""
+    n = len(codes)
     rows = np.arange(n)
-    out = np.empty((n, forest.n_trees))
-    for t in range(forest.n_trees):
-        idx = np.zeros(n, np.int64)
-        for _ in range(forest.max_depth):
-            feat = forest.feature[t, idx]
-            inner = feat >= 0
+    trees = range(forest.n_trees) if trees is None else trees
+    out = np.empty((n, len(trees)))
+    for column, t in enumerate(trees):
+        at = np.zeros(n, np.int64)
+        while True:
+            feature = forest.feature[t, at]
+            inner = feature >= 0
             if not inner.any():
                 break
-            xv = x[rows, np.where(inner, feat, 0)]
-            go_left = xv <= forest.threshold[t, idx]
-            nxt = np.where(go_left, forest.left[t, idx], forest.right[t, idx])
-            idx = np.where(inner, nxt, idx)
-        out[:, t] = forest.value[t, idx]
+            code = codes[rows, np.where(inner, feature, 0)]
+            goes_left = np.where(code == 0, forest.missing_left[t, at], code <= forest.threshold[t, at])
+            at = np.where(inner, np.where(goes_left, forest.left[t, at], forest.right[t, at]), at)
+        out[:, column] = forest.value[t, at]
     return out
 
 
-def round_margins(forest: Forest, x: np.ndarray) -> np.ndarray:
+def round_margins(forest: Forest, codes: np.ndarray) -> np.ndarray:
     """(rows, trees) log-odds margin of the model cut after its first 1, 2, ... trees."""
-    return 2.0 * np.cumsum(leaf_values(forest, x) * forest.weight[None, :], axis=1)
+    return forest.base + np.cumsum(leaf_values(forest, codes), axis=1)
+
+
+def probabilities(forest: Forest, codes: np.ndarray) -> np.ndarray:
+    """Probability of the positive class per row; blocks of rows bound the memory."""
+    blocks = [codes[i : i + 4096] for i in range(0, len(codes), 4096)]
+    margins = np.concatenate([np.zeros(0), *[forest.base + leaf_values(forest, b).sum(axis=1) for b in blocks]])
+    return 1.0 / (1.0 + np.exp(-margins))
 
 
 def feature_gains(forest: Forest, n_features: int) -> np.ndarray:
-    """Total split gain per feature: impurity decrease times rows at the node, summed."""
+    """Total split gain per feature."""
     out = np.zeros(n_features)
     inner = forest.left >= 0
-    np.add.at(out, forest.feature[inner], (forest.gain * forest.count)[inner])
+    np.add.at(out, forest.feature[inner], forest.gain[inner])
     return out
 
 
 # A leaf table is a plain tuple (so it broadcasts with ordinary pickling):
-#   (features: distinct path features as vector indices,
-#    splits: [(position in features, feature index, threshold, goes_left)],
-#    table: (2^u, u) Shapley values per pattern, times leaf value and tree weight)
+#   (features: distinct path features as column indices,
+#    splits: [(position in features, feature index, threshold, missing goes left, goes_left)],
+#    table: (2^u, u) Shapley values per pattern, times the leaf's value)
 
 
 def _shapley_table(z: np.ndarray) -> np.ndarray:
-    """(2^u, u): Shapley value of each feature of a unit-valued leaf game per pattern o."""
+    """(2^u, u): Shapley value of each feature of a unit-valued leaf game per pattern o.
+
+    The product over the other features of ``z_k + o_k t`` has, at ``t^s``, the sum over all
+    sets of ``s`` other features that are known.
+    """
     u = len(z)
-    patterns = ((np.arange(2 ** u)[:, None] >> np.arange(u)[None, :]) & 1).astype(float)
-    out = np.zeros((2 ** u, u))
+    patterns = ((np.arange(2**u)[:, None] >> np.arange(u)[None, :]) & 1).astype(float)
+    shares = np.array([factorial(s) * factorial(u - s - 1) / factorial(u) for s in range(u)])
+    out = np.zeros((2**u, u))
     for j in range(u):
-        others = [k for k in range(u) if k != j]
-        acc = np.zeros(2 ** u)
-        for size in range(len(others) + 1):
-            w = factorial(size) * factorial(u - size - 1) / factorial(u)
-            for subset in combinations(others, size):
-                term = np.full(2 ** u, w)
-                for k in subset:
-                    term = term * patterns[:, k]
-                for k in others:
-                    if k not in subset:
-                        term = term * z[k]
-                acc += term
-        out[:, j] = (patterns[:, j] - z[j]) * acc
+        known = np.zeros((2**u, u))
+        known[:, 0] = 1.0
+        for k in range(u):
+            if k != j:
+                known[:, 1:] = known[:, 1:] * z[k] + known[:, :-1] * patterns[:, k : k + 1]
+                known[:, 0] *= z[k]
+        out[:, j] = (patterns[:, j] - z[j]) * (known @ shares)
     return out
 
 
 def shap_tables(forest: Forest) -> tuple[list[tuple], float]:
     """Per-leaf pattern tables on the log-odds scale, and the base value (expected margin)."""
     leaves: list[tuple] = []
-    base = 0.0
+    base = forest.base
     for t in range(forest.n_trees):
-        scale = 2.0 * forest.weight[t]
-        stack = [(0, [])]
+        stack: list[tuple[int, list]] = [(0, [])]
         while stack:
             i, path = stack.pop()
             if forest.left[t, i] < 0:
-                feats = []
-                for f, _, _, _ in path:
-                    if f not in feats:
-                        feats.append(f)
-                z = np.ones(len(feats))
-                splits = []
-                for f, thr, goes_left, frac in path:
-                    pos = feats.index(f)
-                    z[pos] *= frac
-                    splits.append((pos, f, thr, goes_left))
-                value = forest.value[t, i] * scale
-                base += value * float(np.prod(z)) if len(z) else value
-                if feats:
-                    leaves.append((np.array(feats), splits, _shapley_table(z) * value))
+                features = list(dict.fromkeys(step[0] for step in path))
+                z = np.ones(len(features))
+                for f, *_, share in path:
+                    z[features.index(f)] *= share
+                value = forest.value[t, i]
+                base += value * float(np.prod(z))
+                if features:
+                    splits = [(features.index(f), f, threshold, missing, side) for f, threshold, missing, side, _ in path]
+                    leaves.append((np.array(features), splits, _shapley_table(z) * value))
                 continue
-            f, thr = forest.feature[t, i], forest.threshold[t, i]
-            lc, rc = forest.left[t, i], forest.right[t, i]
-            parent = forest.count[t, i]
-            stack.append((lc, path + [(f, thr, True, forest.count[t, lc] / parent)]))
-            stack.append((rc, path + [(f, thr, False, forest.count[t, rc] / parent)]))
+            split = (int(forest.feature[t, i]), int(forest.threshold[t, i]), bool(forest.missing_left[t, i]))
+            for child, side in ((forest.left[t, i], True), (forest.right[t, i], False)):
+                stack.append((child, [*path, (*split, side, forest.count[t, child] / forest.count[t, i])]))
     return leaves, base
 
 
-def shap_values(leaves: list[tuple], x: np.ndarray, n_features: int) -> np.ndarray:
+def shap_values(leaves: list[tuple], codes: np.ndarray, n_features: int) -> np.ndarray:
     """(rows, features) attributions of each row's log-odds margin."""
-    n = x.shape[0]
+    n = len(codes)
     phi = np.zeros((n, n_features))
     for features, splits, table in leaves:
-        u = len(features)
-        ok = np.ones((n, u), bool)
-        for pos, f, thr, goes_left in splits:
-            cond = x[:, f] <= thr
-            ok[:, pos] &= cond if goes_left else ~cond
-        pattern = ok.astype(np.int64) @ (1 << np.arange(u))
-        contrib = table[pattern]
-        for pos in range(u):
-            phi[:, features[pos]] += contrib[:, pos]
+        pattern = np.full(n, (1 << len(features)) - 1)
+        for position, f, threshold, missing, side in splits:
+            code = codes[:, f]
+            goes_left = np.where(code == 0, missing, code <= threshold)
+            pattern[goes_left != side] &= ~(1 << position)
+        phi[:, features] += table[pattern]
     return phi

@@ -97,7 +97,7 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> list:
 
 
 #: Raise this when a feature's formula or the layout changes, so that stored tables are rebuilt.
-TABLES_VERSION = 2
+TABLES_VERSION = 3
 
 
 def feature_table_dir(spark: SparkSession, source_dir: str) -> str:

@@ -63,3 +63,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def stored_once(path: str, df: DataFrame, file_format: str = "parquet") -> DataFrame:
+    """Read the table at ``path``, after writing ``df`` there if nothing is stored yet.
+
+    ``path`` must name all that ``df`` depends on. A later call leaves the files of earlier
+    results as they are.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").format(file_format).option("header", True).save(path)
+    return spark.read.format(file_format).option("header", True).schema(df.schema).load(path)

@@ -97,7 +97,21 @@ def test_leaf_size_is_lowered_but_never_raised():
 
 
 def test_cv_score_takes_features_and_learner(spark, sf0001):
-    small = gbt.Settings(n_trees=2, max_depth=2)
+    small = gbt.Settings(n_trees=2, leaves=4)
     one = jobs.cv_score(spark, sf0001, ["EXT_SOURCE_2", "EXT_SOURCE_3"], small).first()
     other = jobs.cv_score(spark, sf0001, ["AMT_CREDIT"], small).first()
     assert len(one.fold_auc) == len(other.fold_auc) == 5 and one.fold_auc != other.fold_auc
+
+
+def test_model_is_no_worse_than_two_outside_scores(spark, sf01):
+    """On OOS rows the model may rank at most 0.03 below the mean of two external scores."""
+    plain = "(1 - coalesce(EXT_SOURCE_2, 0.5)) * (1 - coalesce(EXT_SOURCE_3, 0.5))"
+    outside = jobs.design_matrix(spark, sf01).selectExpr("SK_ID_CURR", f"{plain} AS outside")
+    for scored in (
+        jobs.train_and_score(spark, sf01).filter("SAMPLE = 'OOS'").select("SK_ID_CURR", "TARGET", F.col("PD").alias("score")),
+        jobs.cross_validated_predictions(spark, sf01).filter("split = 'oos'").select("SK_ID_CURR", "TARGET", "score"),
+    ):
+        both = scored.join(outside, "SK_ID_CURR").toPandas()
+        label = both.TARGET == 1
+        auc = [(both[c].rank()[label].sum() - label.sum() * (label.sum() + 1) / 2) / label.sum() / (~label).sum() for c in ("score", "outside")]
+        assert label.sum() >= 100 and auc[0] >= auc[1] - 0.03

@@ -1,31 +1,28 @@
-"""Tree read-back: margins equal MLlib's, TreeSHAP is additive and equals brute-force Shapley."""
+"""TreeSHAP on boosted trees: additive, and equal to Shapley values by their definition."""
 
 import itertools
 import math
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 
-from riskweave.models.trees import read_forest, round_margins, shap_tables, shap_values
+from riskweave.models import gbt
+from riskweave.models.binning import as_matrix, with_codes
+from riskweave.models.trees import forest_of, nodes_of, round_margins, shap_tables, shap_values
 
 
 @pytest.fixture(scope="module")
-def tiny_model(spark, tmp_path_factory):
-    # Rows made up for the test: three features, a label that depends on two of them.
+def tiny_model(spark):
+    # Rows made up for the test: three features, one with gaps, and a label that depends on two.
     rng = np.random.default_rng(7)
     rows = []
-    for _ in range(300):
-        x = rng.normal(size=3)
-        y = float(x[0] + 0.5 * x[1] + rng.normal(scale=0.5) > 0)
-        rows.append((y, Vectors.dense(x.tolist())))
-    df = spark.createDataFrame(rows, ["label", "features"])
-    model = GBTClassifier(maxIter=4, maxDepth=3, minInstancesPerNode=5, seed=3).fit(df)
-    path = str(tmp_path_factory.mktemp("gbt") / "m")
-    model.write().overwrite().save(path)
-    return model, read_forest(spark, path), df
+    for i in range(300):
+        x = rng.normal(size=3).tolist()
+        y = int(x[0] + 0.5 * x[1] + rng.normal(scale=0.5) > 0)
+        rows.append((y, None if i % 9 == 0 else x[0], x[1], x[2]))
+    df = spark.createDataFrame(rows, "TARGET int, a double, b double, c double")
+    model = gbt.fit(df, ["a", "b", "c"], [], gbt.Settings(n_trees=4, leaves=6, min_leaf=5, scale_min_leaf=False, feature_fraction=1.0))
+    return model.forest, as_matrix(with_codes(df, model.bins).toPandas()["x"])
 
 
 def _cover_value(forest, t, x, subset):
@@ -36,25 +33,21 @@ def _cover_value(forest, t, x, subset):
         f = forest.feature[t, i]
         lc, rc = forest.left[t, i], forest.right[t, i]
         if f in subset:
-            return walk(lc if x[f] <= forest.threshold[t, i] else rc)
+            return walk(lc if (forest.missing_left[t, i] if x[f] == 0 else x[f] <= forest.threshold[t, i]) else rc)
         c = forest.count[t, i]
         return (forest.count[t, lc] * walk(lc) + forest.count[t, rc] * walk(rc)) / c
     return walk(0)
 
 
-def test_margins_match_mllib(tiny_model):
-    model, forest, df = tiny_model
-    pdf = model.transform(df).select(vector_to_array("features").alias("x"), vector_to_array("rawPrediction").alias("r")).toPandas()
-    x = np.stack(pdf["x"].to_numpy())
-    margins = round_margins(forest, x)[:, -1]
-    # MLlib's raw prediction is (-F, F); the log-odds margin is 2F.
-    raw = np.stack(pdf["r"].to_numpy())[:, 1]
-    assert np.allclose(margins, 2 * raw, atol=1e-9)
+def test_tables_hold_the_whole_model(tiny_model):
+    forest, x = tiny_model
+    back = forest_of(nodes_of(forest))
+    assert np.array_equal(round_margins(back, x), round_margins(forest, x))
 
 
 def test_shap_additive_and_exact(tiny_model):
-    _, forest, df = tiny_model
-    x = np.stack(df.select(vector_to_array("features").alias("x")).toPandas()["x"].to_numpy())[:20]
+    forest, x = tiny_model
+    x = x[:20]
     leaves, base = shap_tables(forest)
     phi = shap_values(leaves, x, 3)
     margins = round_margins(forest, x)[:, -1]
@@ -67,7 +60,7 @@ def test_shap_additive_and_exact(tiny_model):
             for size in range(len(others) + 1):
                 w = math.factorial(size) * math.factorial(len(players) - size - 1) / math.factorial(len(players))
                 for s in itertools.combinations(others, size):
-                    with_j = sum(2 * forest.weight[t] * _cover_value(forest, t, x[r], set(s) | {j}) for t in range(forest.n_trees))
-                    without = sum(2 * forest.weight[t] * _cover_value(forest, t, x[r], set(s)) for t in range(forest.n_trees))
+                    with_j = sum(_cover_value(forest, t, x[r], set(s) | {j}) for t in range(forest.n_trees))
+                    without = sum(_cover_value(forest, t, x[r], set(s)) for t in range(forest.n_trees))
                     total += w * (with_j - without)
             assert phi[r, j] == pytest.approx(total, abs=1e-9)
