@@ -56,7 +56,8 @@ def _matches(text: Column, number: int, pattern: Pattern) -> Column:
         kept = F.when(F.length(value) >= pattern.shortest, F.xxhash64(value))
         return F.struct(F.lit(number).alias("kind"), gap.alias("gap"), F.length(written).alias("length"), kept.alias("value"))
 
-    return F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), match)
+    # The text after the last match is a gap without a match.
+    return F.filter(F.zip_with(found, gaps, match), lambda m: m["length"].isNotNull())
 
 
 def candidates(docs: DataFrame) -> DataFrame:
