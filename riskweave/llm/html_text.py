@@ -13,6 +13,8 @@ unless they hold the article itself.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -47,6 +49,12 @@ DROPPED_WORDS = frozenset(
 BESIDE_WORDS = frozenset(
     "site main top bottom bar box area list container wrapper widget block links buttons icons posts articles stories".split()
 )
+#: Words that also tell when other words stand beside them, at the start or the end of a name: ``ad-slot``, ``reader-comments``.
+TELLING_WORDS = frozenset(
+    "ad ads advert adverts advertisement sponsored promo nav navigation navbar breadcrumb breadcrumbs sidebar newsletter comment comments disqus".split()
+)
+#: With these a name tells how a page is laid out: ``no-sidebar``, ``ad-free``, ``comments-open``.
+STATE_WORDS = frozenset("no not with without has is free open closed enabled disabled on off".split())
 #: These are often longer than the article.
 LONG_WORDS = frozenset("comment comments respond disqus related recommended".split())
 #: Elements that may hold a whole article.
@@ -79,7 +87,7 @@ NAMES = re.compile(r"[^a-z0-9]+")
 class _Line(NamedTuple):
     text: str
     tags: int
-    regions: tuple[int, ...]
+    region: int  # the innermost one
     heading: bool
     links: bool  # most of the text is links
 
@@ -96,15 +104,17 @@ class _Block:
     chars: int = 0  # likewise
 
 
-def _surrounding_words(attrs: list[tuple[str, str | None]]) -> set[str]:
-    """The words of the class, id and role names that stand for surroundings as a whole."""
+def _surrounding_words(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words of the class, id and role names that stand for surroundings."""
     found = set()
     for key, value in attrs:
         if key in ("class", "id", "role") and value:
             for name in value.lower().split():
-                words = {word for word in NAMES.split(name) if word}
-                if words <= DROPPED_WORDS | BESIDE_WORDS:
-                    found |= words & DROPPED_WORDS
+                words = [word for word in NAMES.split(name) if word]
+                if DROPPED_WORDS.union(BESIDE_WORDS).issuperset(words):
+                    found |= DROPPED_WORDS.intersection(words)
+                elif STATE_WORDS.isdisjoint(words) and not (key == "id" and tag in HEADINGS):  # such an id repeats the heading
+                    found |= TELLING_WORDS.intersection((words[0], words[-1]))
     return found
 
 
@@ -114,17 +124,20 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, dropped, block
-        self.regions: list[int] = [0]
-        self.names: dict[int, str] = {0: ""}
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag is
+        self.outer: list[int] = []  # where in ``open`` the elements are that are not inline
+        self.regions: list[int] = [0]  # the open ones
+        self.names: list[str] = [""]  # tag of every region
+        self.parents: list[int] = [0]  # the region around every region
         self.blocks = [_Block(0, 0.0)]
         self.parts: list[tuple[int, bool, str]] = []  # block, in a link, text
         self.tags = 0
-        self.raw: list[tuple[list[tuple[int, bool, str]], int, tuple[int, ...], bool]] = []
+        self.raw: list[tuple[list[tuple[int, bool, str]], int, int, bool]] = []
 
     def end_line(self) -> None:
         if self.parts:
-            heading = any(tag in HEADINGS for tag, _, _ in self.open)
-            self.raw.append((self.parts, self.tags, tuple(self.regions), heading))
+            heading = any(self.places[tag] for tag in HEADINGS)
+            self.raw.append((self.parts, self.tags, self.regions[-1], heading))
             self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -141,17 +154,24 @@ class _Lines(HTMLParser):
                 self.blocks[block].articles += 1
             most = self._surrounds(tag, attrs)
             if most is not None:
-                around = [t for t, _, _ in self.open if t in ("article", "main")]
-                self.blocks.append(_Block(block, most, around.count("main"), len(around)))
+                mains = len(self.places["main"])
+                self.blocks.append(_Block(block, most, mains, mains + len(self.places["article"])))
                 block = len(self.blocks) - 1
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.outer.append(len(self.open))
         self.open.append((tag, dropped, block))
         if tag in REGIONS:
+            self.parents.append(self.regions[-1])
             self.regions.append(len(self.names))
-            self.names[self.regions[-1]] = tag
+            self.names.append(tag)
 
     def _close(self, k: int) -> None:
         """Close the open element ``k`` and all inside it."""
         for closed, _, _ in self.open[k:]:
+            self.places[closed].pop()
+            if closed not in INLINE:
+                self.outer.pop()
             if closed in REGIONS:
                 self.regions.pop()
         del self.open[k:]
@@ -160,26 +180,21 @@ class _Lines(HTMLParser):
         """Close the elements without an end tag that end where ``tag`` starts."""
         if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
             self._close(len(self.open) - 1)
-        elif tag == "body":
-            head = next((k for k, (t, _, _) in enumerate(self.open) if t == "head"), None)
-            if head is not None:
-                self._close(head)
+        elif tag == "body" and self.places["head"]:
+            self._close(self.places["head"][0])
         ended, kept_open = ENDS.get(tag, ((), ()))
-        outermost = None
-        for k in range(len(self.open) - 1, -1, -1) if ended else ():
-            if self.open[k][0] in ended:
-                outermost = k
-            elif self.open[k][0] in kept_open:
-                break
-        if outermost is not None:
-            self._close(outermost)
+        if any(self.places[t] for t in ended):
+            last = max((self.places[t][-1] for t in kept_open if self.places[t]), default=-1)
+            later = [at[bisect_right(at, last)] for at in (self.places[t] for t in ended) if at and at[-1] > last]
+            if later:
+                self._close(min(later))
 
     def _surrounds(self, tag: str, attrs: list[tuple[str, str | None]]) -> float | None:
         """``_Block.most`` if the element looks like surroundings."""
         if tag in ("html", "body", "article", "main"):
             return None
-        words = _surrounding_words(attrs)
-        if any(t in ("article", "main") for t, _, _ in self.open):  # the article's own header
+        words = _surrounding_words(tag, attrs)
+        if self.places["article"] or self.places["main"]:  # the article's own header
             words.discard("header")
             if tag == "header" and not words:
                 return None
@@ -221,12 +236,12 @@ class _Lines(HTMLParser):
 
     def _lines(self, kept: list[bool]) -> list[_Line]:
         lines, tags = [], 0
-        for parts, more_tags, regions, heading in self.raw:
+        for parts, more_tags, region, heading in self.raw:
             tags += more_tags
             text = " ".join("".join(part for block, _, part in parts if kept[block]).split())
             if text:
                 linked = sum(len(part.strip()) for block, link, part in parts if link and kept[block])
-                lines.append(_Line(text, tags, regions, heading, linked > len(text) / 2))
+                lines.append(_Line(text, tags, region, heading, linked > len(text) / 2))
                 tags = 0
         return lines
 
@@ -239,19 +254,17 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
+        if self.places[tag]:
+            k = self.places[tag][-1]
+            if tag not in INLINE or not self.outer or self.outer[-1] < k:  # a stray inline end tag closes no block
                 self._close(k)
-                return
-            if tag in INLINE and self.open[k][0] not in INLINE:
-                return  # a stray inline end tag closes no block
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] == "head" and data.strip():
             self._close(len(self.open) - 1)
         _, dropped, block = self.open[-1] if self.open else ("", False, 0)
         if not dropped:
-            self.parts.append((block, any(tag == "a" for tag, _, _ in self.open), data))
+            self.parts.append((block, bool(self.places["a"]), data))
 
 
 def _smooth(ratio: np.ndarray, radius: int = 2) -> np.ndarray:
@@ -274,27 +287,36 @@ def _threshold(values: np.ndarray) -> float:
     return border
 
 
-def _content(lines: list[_Line], names: dict[int, str]) -> list[_Line]:
-    """The lines of the content region; ``names`` has the tag of every region."""
+def _content(lines: list[_Line], names: list[str], parents: list[int]) -> list[_Line]:
+    """The lines of the content region; ``names`` and ``parents`` have the tag of every region and the one around it.
+
+    Regions are numbered in page order, so those inside a region are a range of numbers.
+    """
     lengths = np.array([len(line.text) for line in lines], dtype=float)
+    at_region = np.array([line.region for line in lines])
     ratio = np.log1p(lengths / np.array([max(line.tags, 1) for line in lines]))
     density = _smooth(ratio)
     border = min(_threshold(density), density.max())
     dense = density >= border
-    held: dict[int, float] = {}
-    for length, is_dense, line in zip(lengths, dense, lines):
-        if is_dense:
-            for region in line.regions:
-                held[region] = held.get(region, 0.0) + length
-    holding = [r for r, length in held.items() if length > 0.5 * lengths[dense].sum()]
-    article = next((r for r in holding if names[r] in ("article", "main")), None)
+    held = np.bincount(at_region[dense], lengths[dense], len(names)).tolist()
+    last = list(range(len(names)))
+    for region in range(len(names) - 1, 0, -1):
+        held[parents[region]] += held[region]
+        last[parents[region]] = max(last[parents[region]], last[region])
+
+    def within(region: int) -> np.ndarray:
+        return (at_region >= region) & (at_region <= last[region])
+
+    holding = [region for region, length in enumerate(held) if length > 0.5 * held[0]]
+    article = next((region for region in holding if names[region] in ("article", "main")), None)
     if article is not None:
-        return [line for line in lines if article in line.regions]
+        return [lines[k] for k in np.flatnonzero(within(article))]
 
     # Next to the region with most of the text, short lines and links are dense by their neighbours only.
     core = max(holding)
-    alone = (ratio >= border) & ~np.array([line.links for line in lines])
-    at = np.flatnonzero(dense & (alone | np.array([core in line.regions for line in lines])))
+    in_core = within(core)
+    links = np.array([line.links for line in lines])
+    at = np.flatnonzero(dense & (((ratio >= border) & ~links) | in_core))
     groups = np.split(at, np.flatnonzero(np.diff(at) > GAP) + 1)
     sizes = [lengths[group].sum() for group in groups]
     text = [k for group, size in zip(groups, sizes) if size >= OUTLYING * max(sizes) for k in group]
@@ -303,14 +325,18 @@ def _content(lines: list[_Line], names: dict[int, str]) -> list[_Line]:
             break
         if lines[k].heading:
             text.append(k)
-    to_core = {r for r in next(line.regions for line in lines if core in line.regions) if r <= core}
-    around = to_core.intersection(*(lines[k].regions for k in text))
-    blocks = {core}.union(*(lines[k].regions for k in text)) - around
-    whole = max(around)
-    return [
-        line for line in lines
-        if whole in line.regions and (not line.links or core in line.regions or not blocks.isdisjoint(line.regions))
-    ]
+    first, final = at_region[text].min(), at_region[text].max()
+    whole = core
+    while first < whole or final > last[whole]:
+        whole = parents[whole]
+    # Links stay in the parts of the whole that have text.
+    part = list(range(len(names)))
+    for region in range(whole + 1, last[whole] + 1):
+        if parents[region] != whole:
+            part[region] = part[parents[region]]
+    parts = np.array(part)[at_region]
+    with_text = np.isin(parts, np.setdiff1d(parts[text], [whole]))
+    return [lines[k] for k in np.flatnonzero(within(whole) & (~links | in_core | with_text))]
 
 
 def main_text(html: str | None) -> str:
@@ -324,7 +350,7 @@ def main_text(html: str | None) -> str:
     lines = parser.lines()
     if not lines:
         return ""
-    return " ".join(line.text for line in _content(lines, parser.names))
+    return " ".join(line.text for line in _content(lines, parser.names, parser.parents))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

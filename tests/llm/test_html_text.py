@@ -2,6 +2,7 @@
 
 from html import unescape
 import re
+from time import process_time
 
 import duckdb
 
@@ -54,6 +55,26 @@ def test_names_that_only_mention_surroundings():
     assert main_text(f"<body><div>{story}</div><div class=comments>{story}{story}</div>") == want
 
 
+def test_names_of_adverts_and_comments_inside_an_article():
+    story = "<p>The story goes on, long enough to count as text.</p>" * 4
+    want = " ".join(["The story goes on, long enough to count as text."] * 4)
+    for name in ("post-comments", "comments-section", "reader-comments", "ad-slot", "ad-unit", "google-ad"):
+        assert main_text(f'<article>{story}<div class="{name}"><p>Not the story.</p></div></article>') == want
+    for name in ("no-ads", "ad-free", "with-comments", "article-header"):
+        assert main_text(f'<article>{story}<div class="{name}"><p>More.</p></div></article>') == want + " More."
+    assert main_text(f'<article><h2 id="why-we-read-comments">Why?</h2>{story}</article>') == "Why? " + want
+
+
+def test_time_follows_the_length_of_unclosed_pages():
+    def seconds(blocks: int) -> float:
+        start = process_time()
+        assert main_text("<div><p>word <b>word" * blocks).count("word") == 2 * blocks
+        return process_time() - start
+
+    seconds(100)
+    assert seconds(16000) < 40 * max(seconds(1000), 0.01)
+
+
 def test_end_tags_left_out():
     assert main_text("<html><head><title>T</title><body><p>One<p>Two") == "One Two"
     assert main_text("<head><meta charset=x><title>T</title><p>One<p>Two") == "One Two"
