@@ -80,6 +80,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 GAP = 5
 #: A group with less than this share of the largest group's text is no part of the article.
 OUTLYING = 0.1
+#: With means closer than this (in logarithms of text per tag) the two clusters of lines are one kind of text.
+ALIKE = 0.4
 #: Separates the words of a class, id or role.
 NAMES = re.compile(r"[^a-z0-9]+")
 
@@ -274,12 +276,12 @@ def _smooth(ratio: np.ndarray, radius: int = 2) -> np.ndarray:
 
 
 def _threshold(values: np.ndarray) -> float:
-    """Border between the two clusters of ``values``: halfway between their means."""
+    """Border between the two clusters of ``values``: halfway between their means; none if they hardly differ."""
     border = (values.min() + values.max()) / 2
     for _ in range(20):
         low, high = values[values <= border], values[values > border]
-        if not len(low) or not len(high):
-            break
+        if not len(low) or not len(high) or high.mean() - low.mean() < ALIKE:
+            return -np.inf
         moved = (low.mean() + high.mean()) / 2
         if abs(moved - border) < 1e-9:
             break
@@ -296,7 +298,7 @@ def _content(lines: list[_Line], names: list[str], parents: list[int]) -> list[_
     at_region = np.array([line.region for line in lines])
     ratio = np.log1p(lengths / np.array([max(line.tags, 1) for line in lines]))
     density = _smooth(ratio)
-    border = min(_threshold(density), density.max())
+    border = _threshold(density)
     dense = density >= border
     held = np.bincount(at_region[dense], lengths[dense], len(names)).tolist()
     last = list(range(len(names)))

@@ -65,6 +65,12 @@ def test_names_of_adverts_and_comments_inside_an_article():
     assert main_text(f'<article><h2 id="why-we-read-comments">Why?</h2>{story}</article>') == "Why? " + want
 
 
+def test_paragraphs_of_much_the_same_length():
+    story = [f"<p>Sentence {i} of a story{'!' * (i % 3)}</p>" for i in range(40)]
+    for page in ("<body>" + "".join(story), "".join("<div>" + p for p in story)):
+        assert main_text(page) == " ".join(p[3:-4] for p in story)
+
+
 def test_time_follows_the_length_of_unclosed_pages():
     def seconds(blocks: int) -> float:
         start = process_time()
