@@ -41,7 +41,7 @@ def prefix_sums(
     )
 
 
-def hash_bucket(key: Column, bits: int = 6) -> Column:
+def hash_bucket(key: Column, bits: int = 10) -> Column:
     """High bits of a 64-bit hash: a bucket number monotone in the hash value."""
     return F.shiftright(key, 64 - bits)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.columns import smoothed_ratio, stand_in_score
 from riskweave.operators import metrics
-from riskweave.operators.bootstrap import bootstrap_sums, percentile_interval, replicate_means
+from riskweave.operators.bootstrap import bootstrap_means, percentile_interval
 from riskweave.operators.folds import stratified_folds as assign_folds
 from riskweave.operators.quantiles import approximate_edges, exact_edges, right_closed_bin
 from riskweave.sources.reader import load_sources
@@ -132,8 +132,8 @@ def bootstrap_difference_report(
     """
     rows = by_sample(scored).filter(F.col("SAMPLE").isin(*samples))
     observed = rows.groupBy("SAMPLE").agg((F.avg(score) - F.avg(F.col(label).cast("double"))).alias("observed_diff"))
-    sums = bootstrap_sums(rows, "SAMPLE", "SK_ID_CURR", [score, label], replicates, seed)
-    diffs = replicate_means(sums, "SAMPLE", 2).select("SAMPLE", (F.col("mean_0") - F.col("mean_1")).alias("d"))
+    means = bootstrap_means(rows, "SAMPLE", [score, label], replicates, seed)
+    diffs = means.select("SAMPLE", (F.col("mean_0") - F.col("mean_1")).alias("d"))
     qs = [q for lv in levels for q in percentile_interval(lv)]
     bounds = diffs.groupBy("SAMPLE").agg(F.percentile("d", qs).alias("_q"))
     per_level = F.explode(
@@ -177,10 +177,10 @@ def segment_backtest_report(
     """OOS counts, default rate and mean PD per age tercile and whole loan term (< 40), with intervals."""
     rows = term_bin_columns(age_tercile_column(training, scored)).filter(F.col("SAMPLE") == "OOS")
     age = rows.filter(F.col("DAYS_BIRTH_BIN").isNotNull()).select(
-        F.lit("AGE").alias("kind"), F.col("DAYS_BIRTH_BIN").alias("segment"), "SK_ID_CURR", score, label
+        F.lit("AGE").alias("kind"), F.col("DAYS_BIRTH_BIN").alias("segment"), score, label
     )
     term = rows.filter(F.col("CRED_TERM_BIN") < MAX_TERM_BIN).select(
-        F.lit("TERM").alias("kind"), F.col("CRED_TERM_BIN").cast("string").alias("segment"), "SK_ID_CURR", score, label
+        F.lit("TERM").alias("kind"), F.col("CRED_TERM_BIN").cast("string").alias("segment"), score, label
     )
     seg = age.unionByName(term).withColumn("_g", F.concat_ws("\u0001", "kind", "segment"))
     exact = seg.groupBy("_g", "kind", "segment").agg(
@@ -189,8 +189,7 @@ def segment_backtest_report(
         F.avg(score).alias("mean_pd"),
     )
     lo, hi = percentile_interval(level)
-    sums = bootstrap_sums(seg, "_g", "SK_ID_CURR", [score, label], replicates, seed)
-    means = replicate_means(sums, "_g", 2)
+    means = bootstrap_means(seg, "_g", [score, label], replicates, seed)
     bounds = means.groupBy("_g").agg(
         F.percentile("mean_1", [lo, hi]).alias("_r"), F.percentile("mean_0", [lo, hi]).alias("_p")
     )

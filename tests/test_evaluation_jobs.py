@@ -2,9 +2,11 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.operators.bootstrap import bootstrap_means
 from riskweave.plans import evaluation as ev
 from riskweave.plans import reference_sql
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -64,26 +66,43 @@ def test_bootstrap_is_seeded_and_partition_free(spark, sf001):
     assert a[0].ci_upper == pytest.approx(b[0].ci_upper, abs=1e-12)
 
 
-def test_segment_backtest_counts_and_tolerance(spark, sf001):
-    rows = ev.segment_backtest(spark, sf001).collect()
-    terc = {r.SK_ID_CURR: r.DAYS_BIRTH_BIN for r in ev.age_terciles(spark, sf001).collect()}
-    oos = ev.stand_in_scores(spark, sf001).filter(F.col("SAMPLE") == "OOS").collect()
-    by_age = {}
-    for r in oos:
-        if terc.get(r.SK_ID_CURR) is not None:
-            by_age.setdefault(terc[r.SK_ID_CURR], []).append(r)
+def test_bootstrap_matches_resampled_rows(spark):
+    """Same spread as drawing rows with replacement, with more and with fewer different values than cells."""
+    rng = np.random.default_rng(5)
+    for cells in (1024, 8):
+        values = {"many": rng.exponential(size=600), "one": np.array([3.0]), "two": rng.integers(0, 2, 90).astype(float)}
+        df = spark.createDataFrame([(g, float(x)) for g, xs in values.items() for x in xs] + [("many", None)], "g string, x double")
+        means = bootstrap_means(df, "g", ["x"], 4000, 1, cells).toPandas()
+        for g, xs in values.items():
+            got = means[means["g"] == g]["mean_0"]
+            want = rng.choice(xs, (4000, len(xs))).mean(axis=1)
+            assert len(got) == 4000
+            assert np.nanmean(got) == pytest.approx(want.mean(), abs=0.1 * want.std() + 1e-12)
+            assert np.nanstd(got) == pytest.approx(want.std(), rel=0.07, abs=1e-12)
+
+
+def test_segment_backtest_counts_and_tolerance(spark, sf01):
+    """Bounds lie near the normal interval wherever a segment has enough rows or defaults for one."""
+    rows = ev.segment_backtest(spark, sf01).collect()
+    train = ev.term_bin_columns(ev.training_rows(spark, sf01)).select("SK_ID_CURR", "CRED_TERM_BIN")
+    binned = ev.age_terciles(spark, sf01).join(train, "SK_ID_CURR")
+    oos = ev.stand_in_scores(spark, sf01).filter("SAMPLE = 'OOS'").select("SK_ID_CURR", "PD", "TARGET").join(binned, "SK_ID_CURR").toPandas()
+    terms = oos[oos["CRED_TERM_BIN"] < 40]
+    segments = {("AGE", s): part for s, part in oos.groupby("DAYS_BIRTH_BIN")}
+    segments |= {("TERM", str(int(s))): part for s, part in terms.groupby("CRED_TERM_BIN")}
+    assert {(r.kind, r.segment) for r in rows} == set(segments)
+    checked = set()
     for r in rows:
-        if r.kind != "AGE":
-            assert int(r.segment) < 40
-            continue
-        seg = by_age[r.segment]
-        assert r.n == len(seg)
-        assert r.default_rate == pytest.approx(sum(x.TARGET for x in seg) / len(seg))
-        ys = [float(x.TARGET) for x in seg]
-        m = sum(ys) / len(ys)
-        h = 2.576 * math.sqrt(sum((y - m) ** 2 for y in ys) / len(ys) / len(ys))
-        assert abs(r.rate_lo - (m - h)) <= 0.25 * h + 1e-12
-        assert abs(r.rate_hi - (m + h)) <= 0.25 * h + 1e-12
+        part = segments[r.kind, r.segment]
+        assert r.n == len(part) and r.default_rate == pytest.approx(part["TARGET"].mean()) and r.mean_pd == pytest.approx(part["PD"].mean())
+        bounds = {"TARGET": (r.default_rate, r.rate_lo, r.rate_hi), "PD": (r.mean_pd, r.pd_lo, r.pd_hi)}
+        enough = {"TARGET": part["TARGET"].sum() >= 30, "PD": r.n >= 50}
+        for column, (mean, lo, hi) in bounds.items():
+            if enough[column]:
+                checked.add((r.kind, column))
+                h = 2.576 * part[column].std(ddof=0) / math.sqrt(r.n)
+                assert abs(lo - (mean - h)) <= 0.25 * h and abs(hi - (mean + h)) <= 0.25 * h
+    assert checked >= {("AGE", "TARGET"), ("AGE", "PD"), ("TERM", "PD")}
 
 
 def test_stratified_folds_balance_and_stability(spark, sf001):
