@@ -1,7 +1,11 @@
 """Boosted trees: equal results for any number of tasks, missing values, limits of a tree."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from riskweave.models import boosting, gbt
@@ -34,6 +38,37 @@ def test_same_trees_for_any_number_of_tasks(rows, monkeypatch):
     assert np.allclose(one.forest.value, many.forest.value)
 
 
+def test_tasks_of_a_fit_do_not_wait_for_each_other(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "CELLS_PER_TASK", 2000)
+    start = time.monotonic()
+    gbt.fit(rows, ["a + b", "kind"], ["kind"], SETTINGS.with_(n_trees=40))
+    assert time.monotonic() - start < 40, "an exchange takes far less than a second"
+
+
+def test_arrays_add_up_over_a_folder(tmp_path):
+    totals = [boosting.FolderTotal(fs.LocalFileSystem(), str(tmp_path), task, 3) for task in range(3)]
+
+    def steps(task):
+        return [totals[task](np.full((2, 2), 10.0**task) * step) for step in range(5)]
+
+    with ThreadPoolExecutor(3) as pool:
+        for results in pool.map(steps, range(3)):
+            assert all((result == 111 * step).all() for step, result in enumerate(results))
+    assert len(list(tmp_path.iterdir())) == 3, "only the files of the last step are left"
+
+
+def test_histograms_of_pairs_are_those_of_single_features(monkeypatch):
+    rng = np.random.default_rng(3)
+    codes, label = rng.integers(0, 9, (3000, 5)).astype(np.uint8), rng.integers(0, 2, 3000).astype(float)
+    grown = []
+    for least in (100, 10**9):
+        monkeypatch.setattr(boosting, "ROWS_FOR_PAIRS", least)
+        grower = boosting.Grower(codes, label, np.ones(3000), SETTINGS.with_(max_bins=8), 20, lambda values: values, 0)
+        next(grower.trees())
+        grown.append(grower._histogram(np.arange(2500)))
+    assert np.allclose(*grown)
+
+
 def test_limits_and_missing_values(rows):
     forest = gbt.fit(rows, ["a + b", "kind"], ["kind"], SETTINGS).forest
     leaves = (nodes_of(forest).groupby("tree")["feature"].agg(lambda f: (f < 0).sum()))
