@@ -10,42 +10,32 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.models.binning import as_matrix, with_codes
+from riskweave.models.binning import as_matrix, sampled_codes, with_codes
 from riskweave.models.gbt import Model
 from riskweave.models.trees import round_margins
-from riskweave.operators import metrics
+from riskweave.operators.score_blocks import BLOCK_SCHEMA, SCORES_PER_RANGE, auc_of_blocks, blocks_of, range_edges
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def round_scores(model: Model, rows: DataFrame, split_col: str = "split") -> DataFrame:
-    """(split, round, TARGET, margin) for every row and every prefix of the ensemble."""
-    coded = with_codes(rows, model.bins, "_x").select(split_col, "TARGET", "_x")
-    forest = model.forest
+def learning_curve_table(model: Model, rows: DataFrame, split_col: str = "split") -> DataFrame:
+    """ROC-AUC per (round, split) of the model cut after its first ``round`` trees."""
+    known = rows.filter(F.col("TARGET").isNotNull())
+    coded = with_codes(known, model.bins, "_x").select(split_col, (F.col("TARGET") == 1).alias("_positive"), "_x")
+    forest, n_rows = model.forest, known.count()
+    sample = sampled_codes(coded, "_x") if n_rows > SCORES_PER_RANGE else np.zeros((0, len(model.bins.features)), np.uint8)
+    edges = range_edges(round_margins(forest, sample), n_rows)
 
     def per_batch(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            m = round_margins(forest, as_matrix(pdf["_x"]))
-            n, t = m.shape
-            yield pd.DataFrame(
-                {
-                    split_col: np.repeat(pdf[split_col].to_numpy(), t),
-                    "TARGET": np.repeat(pdf["TARGET"].to_numpy(), t),
-                    "round": np.tile(np.arange(1, t + 1, dtype=np.int32), n),
-                    "margin": m.reshape(-1),
-                }
-            )
-
-    return coded.mapInPandas(per_batch, f"{split_col} string, TARGET bigint, round int, margin double")
+            for split, part in pdf.groupby(split_col):
+                margins = np.ascontiguousarray(round_margins(forest, as_matrix(part["_x"])).T)
+                positive = part["_positive"].to_numpy(dtype=bool)
+                found = [(t + 1, split, *block) for t, scores in enumerate(margins) for block in blocks_of(scores, positive, edges[:, t])]
+                yield pd.DataFrame(found, columns=["round", split_col, "range", "positive", "negative"])
 
-
-def learning_curve_table(model: Model, rows: DataFrame, split_col: str = "split") -> DataFrame:
-    """ROC-AUC per (round, split) of the model cut after its first ``round`` trees."""
-    scores = round_scores(model, rows, split_col)
-    res = metrics.auc_and_ap(metrics.score_steps(scores, ["round", split_col], "margin", "TARGET"), ["round", split_col])
-    return res.select("round", split_col, F.col("roc_auc").alias("auc"))
+    blocks = coded.mapInPandas(per_batch, f"round int, {split_col} string, {BLOCK_SCHEMA}")
+    return auc_of_blocks(blocks, ["round", split_col]).withColumnRenamed("roc_auc", "auc")
 
 
 def early_stopping_point(curve: DataFrame, patience: int = 30, round_col: str = "round", auc_col: str = "auc") -> DataFrame:
