@@ -1,9 +1,12 @@
 """The written feature tables: exact round trip of the wide plan, train and test, Parquet and CSV."""
 
+import shutil
+
 from pyspark.sql import functions as F
 
 from riskweave.plans import feature_jobs
 from riskweave.plans import feature_table as ft
+from riskweave.session import path_exists
 from riskweave.sources.reader import load_sources
 
 
@@ -38,6 +41,16 @@ def test_stage_reuses_the_written_tables_and_prunes_to_one_part(spark, odd, caps
     assert not {"TARGET", "SAMPLE"} & set(files.columns)
 
 
+def test_a_few_columns_are_stored_without_the_wide_tables(spark, sf0001, tmp_path):
+    source = shutil.copytree(sf0001, tmp_path / "source").as_posix()
+    features = ["INST_GLOB_DPD_MAX_MEAN", "DTI", "ORGANIZATION_TYPE", "BKI_LAST2_AMT_CREDIT_SUM_MIN"]
+    train, test = ft.feature_columns_stage(spark, source, features)
+    assert not path_exists(spark, ft.feature_table_dir(spark, source))
+    wide = ft.feature_frame(load_sources(spark, source))
+    _same(train, wide.filter(~F.col("_IS_TEST")).select(*ft.ID_COLUMNS, *features))
+    _same(test, wide.filter(F.col("_IS_TEST")).select("SK_ID_CURR", *features))
+
+
 def test_csv_keeps_texts_as_they_are(spark, tmp_path):
     # Made-up texts that CSV readers often change.
     rows = [(1, " padded "), (2, 'say "hi", then'), (3, "two\nlines"), (4, None), (5, "back\\slash"), (6, ",")]
