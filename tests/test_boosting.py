@@ -8,7 +8,7 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
-from riskweave.models import boosting, gbt
+from riskweave.models import binning, boosting, gbt
 from riskweave.models.trees import nodes_of
 
 
@@ -95,3 +95,14 @@ def test_stops_without_gain_on_held_back_rows(spark, rows):
 def test_one_class_only(rows):
     model = gbt.fit(rows.filter("TARGET = 0"), ["a + b"], [], SETTINGS.with_(n_trees=2))
     assert gbt.predict(model, rows).agg(F.max("PD")).first()[0] < 0.001
+
+
+def test_a_sample_takes_few_rows_from_each_task(spark, monkeypatch):
+    monkeypatch.setattr(binning, "SAMPLE_ROWS", 100)
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "IF(id % 7 = 0, NULL, id * 0.5D) AS half")
+    assert binning.lowest_hashed(rows).count() == 100
+    sample = binning.sampled_rows(rows)
+    expected = rows.orderBy(F.xxhash64("id", "half")).limit(100).toPandas()
+    assert sample["id"].tolist() == expected["id"].tolist()
+    assert len(binning.sampled_rows(rows.limit(30))) == 30
+    assert len(binning.sampled_rows(rows.limit(0))) == 0
