@@ -38,6 +38,22 @@ def test_same_trees_for_any_number_of_tasks(rows, monkeypatch):
     assert np.allclose(one.forest.value, many.forest.value)
 
 
+def test_large_fits_of_the_same_rows_share_one_stage(rows, monkeypatch):
+    codes = gbt.with_codes(rows, gbt.learn_bins(rows, ["a + b", "kind"], ["kind"], 63)).withColumn("half", F.col("SK_ID_CURR") % 2)
+    fits = {h: (SETTINGS.with_(n_trees=5 + h), F.col("half") != h) for h in range(2)}
+    alone = gbt.fit_each(codes, [0, 1], fits)
+    monkeypatch.setattr(boosting, "CELLS_PER_TASK", 2000)
+    stages, grow = [], gbt.grow
+    monkeypatch.setattr(gbt, "grow", lambda *args: stages.append(args) or grow(*args))
+    together = gbt.fit_each(codes, [0, 1], fits)
+    assert len(stages) == 1
+    for h in range(2):
+        assert together[h].n_trees == alone[h].n_trees == 5 + h
+        for name in ("feature", "threshold", "left", "count"):
+            assert (getattr(together[h], name) == getattr(alone[h], name)).all()
+        assert np.allclose(together[h].value, alone[h].value)
+
+
 def test_tasks_of_a_fit_do_not_wait_for_each_other(rows, monkeypatch):
     monkeypatch.setattr(boosting, "CELLS_PER_TASK", 2000)
     start = time.monotonic()
