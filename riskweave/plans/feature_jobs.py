@@ -36,18 +36,18 @@ def _apps(src):
 def ingest_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read every source against its schema, quarantine keyless rows, write typed copies.
 
-    Each source is scanned once and written partitioned by a rejected flag, so the kept
-    copy and the quarantine table come from the same pass.
+    The kept copy and the quarantine table are the two partitions of one folder, by a rejected flag.
+    Each is written by its own pass: one pass for both would sort all rows by the flag. The pass for
+    the quarantine skips the parts of a Parquet file whose statistics show no null key.
     """
     out = f"{output_root(spark)}/ingest/{run_key(source_dir)}"
     rows = []
     for name in SOURCE_TABLES:
         raw = read_raw(spark, source_path(spark, source_dir, name), name)
         target = f"{out}/{name}"
-        raw.withColumn("_rejected", key_is_null(name)).write.mode("overwrite").partitionBy("_rejected").parquet(target)
-        counts = spark.read.parquet(target).groupBy(F.col("_rejected").cast("boolean").alias("flag")).count()
-        by_flag = {r["flag"]: r["count"] for r in counts.collect()}
-        rejected, kept = by_flag.get(True, 0), by_flag.get(False, 0)
+        for flag, chosen in (("true", key_is_null(name)), ("false", ~key_is_null(name))):
+            raw.filter(chosen).write.mode("overwrite").parquet(f"{target}/_rejected={flag}")
+        rejected, kept = (spark.read.parquet(f"{target}/_rejected={flag}").count() for flag in ("true", "false"))
         rows.append((name, rejected + kept, rejected, kept))
     return spark.createDataFrame(rows, "table string, rows_read bigint, rows_rejected bigint, rows_kept bigint")
 

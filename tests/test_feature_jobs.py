@@ -1,9 +1,13 @@
 """Feature jobs against their DuckDB reference statements, on regular and odd data."""
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from riskweave.plans import feature_jobs as jobs
 from riskweave.plans import reference_sql
+from riskweave.session import output_root, run_key
+from riskweave.sources.schemas import SCHEMAS
 from tests.oracle import assert_same_rows
 
 KEYS = {
@@ -36,3 +40,18 @@ def test_matches_reference_sql(spark, request, name, data):
     source_dir = request.getfixturevalue(data)
     df = getattr(jobs, name)(spark, source_dir)
     assert_same_rows(df, reference_sql(name), source_dir, KEYS[name])
+
+
+def test_kept_and_rejected_rows_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    # Made-up sources of three rows each; the first has no keys.
+    for name, schema in SCHEMAS.items():
+        value = F.when(F.col("id") > 0, F.col("id"))
+        spark.range(3).select(*[value.cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(f"{tmp_path}/{name}.parquet")
+    # Spark sorts the rows of a task by the partition column before it writes them.
+    sorted_writes, partition_by = [], DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *cols: sorted_writes.append(cols) or partition_by(self, *cols))
+    counts = jobs.ingest_sources(spark, str(tmp_path)).collect()
+    assert {tuple(row)[1:] for row in counts} == {(3, 1, 2)} and not sorted_writes
+    stored = spark.read.parquet(f"{output_root(spark)}/ingest/{run_key(str(tmp_path))}/bureau")
+    found = stored.select("SK_ID_BUREAU", F.col("_rejected").cast("string")).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, "false"), (2, "false"), (None, "true")]
