@@ -59,6 +59,14 @@ def test_csv_keeps_texts_as_they_are(spark, tmp_path):
     _same(ft.read_feature_csv(spark, f"{tmp_path}/csv", table.schema), table)
 
 
+def test_feature_csv_is_compressed(spark, tmp_path):
+    table = spark.createDataFrame([(i, 0.5) for i in range(10)], "SK_ID_CURR long, DTI double")
+    ft.write_feature_csv(table, f"{tmp_path}/csv")
+    files = list((tmp_path / "csv").glob("part-*"))
+    assert files and all(file.name.endswith(".csv.gz") for file in files)
+    _same(ft.read_feature_csv(spark, f"{tmp_path}/csv", table.schema), table)
+
+
 def test_attached_samples_leave_nan_alone(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/application_train.parquet")
     got = feature_jobs.attach_sample(spark, sf001)

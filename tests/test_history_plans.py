@@ -6,7 +6,7 @@ import pytest
 
 from riskweave.operators.recency import newest
 from riskweave.plans.bureau import bureau_features
-from riskweave.plans.installments import installment_features
+from riskweave.plans.installments import installment_features, loan_payment_rollup, payment_values
 from riskweave.sources.reader import load_sources
 
 
@@ -24,6 +24,11 @@ def test_scans_and_shuffles(spark, sf0001, block, table, shuffles):
     assert "WindowGroupLimit" in plan
 
 
+def test_payments_of_a_loan_are_shuffled_once(spark, sf0001):
+    plan = physical_plan(loan_payment_rollup(payment_values(load_sources(spark, sf0001).installments_payments)))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+
+
 def test_newest(spark):
     rows = spark.createDataFrame([(1, 5, 1), (1, 5, 2), (1, 4, 3), (1, None, 4), (2, None, 5)], "k int, day int, id int")
     assert {(r.id, r.ROW_NUM) for r in newest(rows, ["k"], "day", 2).collect()} == {(1, 1), (2, 1)}
